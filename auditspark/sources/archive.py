@@ -1,10 +1,12 @@
 """Raw log archive: delivered files whose body is ``{"Records": [...]}``.
 
-Each body is parsed once into a VARIANT; the ``Records`` array is then read
-with an explicit nested record schema. A body that is not valid JSON, or has
-no array-valued ``Records`` field, yields no records and is quarantined so it
-can be fetched again. Values are kept as the record's text: no trimming, case
-change or time parsing happens here.
+Each body is parsed once with an explicit nested schema (``from_json``,
+permissive). A body that is not valid JSON, or has no array-valued
+``Records`` field, yields a null record array: the file gives no records and
+is quarantined so it can be fetched again. Values are kept as the record's
+text: no trimming, case change or time parsing happens here. Request
+parameters are read as ``map<string,string>``: string values as they are,
+nested objects and numbers as their compact JSON text in original key order.
 """
 
 from __future__ import annotations
@@ -12,21 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Explicit schema of one archived record. Objects of varying shape
-# (requestParameters, responseElements, sessionContext) stay VARIANT.
+# Explicit schema of one archived record (fields the jobs use).
 RECORD_SCHEMA = (
     "struct<"
     "eventVersion:string,"
     "userIdentity:struct<type:string,principalId:string,arn:string,accountId:string,"
-    "accessKeyId:string,userName:string,invokedBy:string,sessionContext:variant>,"
+    "accessKeyId:string,userName:string,invokedBy:string>,"
     "eventTime:string,eventSource:string,eventName:string,awsRegion:string,"
     "sourceIPAddress:string,userAgent:string,errorCode:string,errorMessage:string,"
-    "requestParameters:map<string,variant>,responseElements:variant,"
+    "requestParameters:map<string,string>,"
     "requestID:string,eventID:string,readOnly:string,eventType:string,"
     "managementEvent:string,recipientAccountId:string"
     ">"
 )
 
+BATCH_SCHEMA = f"struct<Records:array<{RECORD_SCHEMA}>>"
+
 # Flat event columns produced from a record, in output order, with the
 # record field each comes from.
 FLAT_FIELDS = (
@@ -48,11 +51,13 @@ FLAT_FIELDS = (
     ("userIdentityuserName", "userIdentity.userName"),
 )
 
+FLAT_COLUMNS = ("file_key", *[d for d, _ in FLAT_FIELDS], "requestParametersinstanceType")
+
 
 def records_array(body: Column | str = "body") -> Column:
-    """The body's Records as ``array<variant>``; null when the body is unreadable."""
+    """The body's Records as an array of record structs; null when the body is unreadable."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(b), "$.Records", "array<variant>")
+    return F.from_json(b, BATCH_SCHEMA, {"mode": "PERMISSIVE"})["Records"]
 
 
 def with_records(batches: DataFrame) -> DataFrame:
@@ -60,45 +65,42 @@ def with_records(batches: DataFrame) -> DataFrame:
     return batches.withColumn("records", records_array("body"))
 
 
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of parsed batches (``with_records`` output)."""
+    return parsed.where(F.col("records").isNull()).select(
+        "file_key", "delivered_at", F.length("body").cast("bigint").alias("body_chars")
+    )
+
+
 def quarantined_files(batches: DataFrame) -> DataFrame:
     """Delivered files whose body cannot be read as a record batch.
 
     An empty Records array is a readable (empty) batch and is not listed.
     """
-    return (
-        with_records(batches)
-        .where(F.col("records").isNull())
-        .select("file_key", "delivered_at", F.length("body").cast("bigint").alias("body_chars"))
-    )
+    return quarantined(with_records(batches))
 
 
-def archive_records(batches: DataFrame) -> DataFrame:
-    """One row per record of every readable file: ``file_key``, ``delivered_at``, ``rec`` (struct).
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One row per record of every readable file: file_key, delivered_at, record_pos, rec.
 
     Every delivered row counts, so a file delivered twice gives its records twice.
     """
-    return (
-        with_records(batches)
-        .where(F.col("records").isNotNull())
-        .select("file_key", "delivered_at", F.posexplode("records").alias("record_pos", "raw"))
-        .select(
-            "file_key",
-            "delivered_at",
-            "record_pos",
-            F.try_variant_get(F.col("raw"), "$", RECORD_SCHEMA).alias("rec"),
-        )
+    return parsed.where(F.col("records").isNotNull()).select(
+        "file_key", "delivered_at", F.posexplode("records").alias("record_pos", "rec")
     )
 
 
+def archive_records(batches: DataFrame) -> DataFrame:
+    return records_of(with_records(batches))
+
+
 def flatten_records(records: DataFrame) -> DataFrame:
     """Flat event columns from parsed records (``archive_records`` output)."""
     return records.select(
         "file_key",
         *[F.col(f"rec.{src}").alias(dst) for dst, src in FLAT_FIELDS],
-        F.col("rec.requestParameters").getItem("instanceType").alias("_instance_type"),
-    ).select(
-        "*", variant_text(F.col("_instance_type")).alias("requestParametersinstanceType")
-    ).drop("_instance_type")
+        F.col("rec.requestParameters").getItem("instanceType").alias("requestParametersinstanceType"),
+    )
 
 
 def archive_to_events(batches: DataFrame) -> DataFrame:
@@ -106,19 +108,11 @@ def archive_to_events(batches: DataFrame) -> DataFrame:
     return flatten_records(archive_records(batches))
 
 
-def variant_text(v: Column) -> Column:
-    """A JSON string as its text, a JSON null as null, anything else as compact JSON."""
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
-
-
 def request_parameter_pairs(batches: DataFrame) -> DataFrame:
     """One (key, value) row per top-level request parameter of every archived record."""
     recs = archive_records(batches)
-    return (
-        recs.select("file_key", F.col("rec.eventID").alias("eventID"), F.explode(F.col("rec.requestParameters")).alias("param_key", "v"))
-        .select("file_key", "eventID", "param_key", variant_text(F.col("v")).alias("param_value"))
+    return recs.select(
+        "file_key",
+        F.col("rec.eventID").alias("eventID"),
+        F.explode(F.col("rec.requestParameters")).alias("param_key", "param_value"),
     )
