@@ -233,11 +233,12 @@ def alerts_of(scores: DataFrame) -> DataFrame:
 def production_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the events with the saved models and write the flagged accounts as an alert CSV.
 
-    The CSV keeps its header when nothing is flagged.
+    The CSV is written by all tasks in parallel (one part file each); Spark
+    still writes a header-only part when nothing is flagged.
     """
     run = new_run_dir(spark, "alerts")
     alerts = write_and_read(spark, alerts_of(_saved_scores(spark, data_dir)), f"{run}/parquet")
-    write_csv(alerts.coalesce(1), f"{run}/csv")
+    write_csv(alerts, f"{run}/csv")
     return alerts
 
 
