@@ -146,16 +146,20 @@ FROM t
 
 # Estimates at or below this bound are recounted exactly, so small counts are exact.
 EXACT_BELOW = 1000
-APPROX_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers, relative standard
+# error about 0.8 %, so the 5 % bound holds with a margin of six standard errors.
+HLL_LG_K = 14
 
 
 def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source host: exact events, approximate distinct accounts, IPs and actions.
 
-    One scan builds HyperLogLog++ sketches (1 % relative error) per host.
-    Hosts whose estimate is small are recounted exactly in a second scan that
-    keeps only their rows, and a partial-aggregated distinct count of at most
-    ``EXACT_BELOW``-ish values per host; large counts stay approximate.
+    One scan builds HLL sketches (``hll_sketch_agg``, 2^14 registers, about
+    0.8 % relative error) per host. A sketch is one object per group, merged
+    map-side, so a hot host costs no more than a small one and no values are
+    shuffled. Hosts whose estimate is small are recounted exactly in a second
+    scan that keeps only their rows, and a partial-aggregated distinct count of
+    at most ``EXACT_BELOW``-ish values per host; large counts stay approximate.
     """
     ev = trail_events(spark, data_dir).select(
         source_host("eventSource").alias("host"), "userIdentityaccountId", "sourceIPAddress", "eventName"
@@ -163,7 +167,7 @@ def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"accounts": "userIdentityaccountId", "ips": "sourceIPAddress", "actions": "eventName"}
     approx = ev.groupBy("host").agg(
         F.count(F.lit(1)).alias("events"),
-        *[F.approx_count_distinct(c, APPROX_RSD).alias(m) for m, c in measures.items()],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).alias(m) for m, c in measures.items()],
     )
     small = approx.select(
         F.col("host").alias("small_host"),

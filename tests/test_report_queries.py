@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from auditspark.plans import diagnostics, evaluation
@@ -32,9 +34,11 @@ def test_matches_reference_sql(spark, sf_small, odd_dir, fn, sql, which):
     assert_same_rows(fn(spark, d), duck(d, sql))
 
 
-@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("which", ["small", "odd", "large"])
 def test_approx_unique_counts_within_error(spark, sf_small, odd_dir, which):
-    d = sf_small if which == "small" else odd_dir
+    # The large set has hosts with thousands of distinct IPs and accounts, so the
+    # sketch estimates (not only the exact recount) are checked.
+    d = {"small": sf_small, "odd": odd_dir, "large": os.path.join(os.path.dirname(sf_small), "sf0.1")}[which]
     got = {r["host"]: r for r in diagnostics.approx_unique_counts(spark, d).collect()}
     exact = duck(d, diagnostics.APPROX_UNIQUE_COUNTS_EXACT_SQL)
     assert len(got) == len(exact)
