@@ -4,13 +4,15 @@ The feature table is *long*: one row per (service, account_id) for all
 services at once, with unprefixed column names. ``wide_features`` restores the
 per-service layout whose columns carry the service as a prefix.
 
-Plan shape. Events are deduplicated (one shuffle by eventID), then reduced to
-(service, account, hour) counts. That level is partial-aggregated inside each
-map task, so a hot account sends at most 25 rows per task through the
-shuffle. All time statistics (mean and modal hour, entropy) are computed from
-those at most 25 hour rows per account; the two exact distinct counts come
-from a second aggregation of the same deduplicated rows, and the two results
-are joined on their common (service, account) partitioning.
+Plan shape. Events are deduplicated (one shuffle by eventID), then reduced in
+one grouping-sets aggregation to three kinds of rows per (service, account):
+one per hour of day (with all counters), one per distinct action name and one
+per distinct source IP. That level is partial-aggregated inside each map task,
+so a hot account sends at most 25 hour rows plus its distinct values per task
+through the shuffle. A second aggregation by (service, account) sums the hour
+rows, derives the time statistics (mean and modal hour, entropy) from at most
+25 of them, and counts the action and IP rows as exact distinct counts. The
+deduplicated events are read once; no join is needed.
 """
 
 from __future__ import annotations
@@ -87,9 +89,15 @@ def _sum_flag(c: Column) -> Column:
     return F.sum(c.cast("long"))
 
 
-def account_hour_counts(silver: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:
-    """Counts per (service, account_id, hour); hour is null for untimed events."""
-    ev = silver.where(F.col("service").isin(*services) & F.col("userIdentityaccountId").isNotNull()).select(
+# grouping_id of each grouping set of ``account_counts``: one bit per grouping
+# column (service, account_id, hour, eventName, sourceIPAddress), set when the
+# column is not grouped.
+HOUR_SET, ACTION_SET, IP_SET = 3, 5, 6
+
+
+def _event_rows(silver: DataFrame, services: Sequence[str]) -> DataFrame:
+    """Events of ``services`` with an account, reduced to the flags the counters sum."""
+    return silver.where(F.col("service").isin(*services) & F.col("userIdentityaccountId").isNotNull()).select(
         "service",
         F.col("userIdentityaccountId").alias("account_id"),
         utc_hour("event_ts").alias("hour"),
@@ -98,8 +106,13 @@ def account_hour_counts(silver: DataFrame, services: Sequence[str] = SERVICES) -
         is_root("userIdentitytype").alias("root"),
         is_sensitive_action("service", "eventName").alias("sensitive"),
         *[contains_any_word("eventName", words).alias(k) for k, words in EVENT_CLASSES.items()],
+        "eventName",
+        "sourceIPAddress",
     )
-    return ev.groupBy("service", "account_id", "hour").agg(
+
+
+def _counter_sums() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n"),
         _sum_flag(is_night("hour")).alias("night"),
         _sum_flag(is_weekend("weekday")).alias("weekend"),
@@ -107,7 +120,25 @@ def account_hour_counts(silver: DataFrame, services: Sequence[str] = SERVICES) -
         _sum_flag(F.col("root")).alias("roots"),
         _sum_flag(F.col("sensitive")).alias("sensitive"),
         *[_sum_flag(F.col(k)).alias(k) for k in EVENT_CLASSES],
-    )
+    ]
+
+
+def account_hour_counts(silver: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:
+    """Counts per (service, account_id, hour); hour is null for untimed events."""
+    return _event_rows(silver, services).groupBy("service", "account_id", "hour").agg(*_counter_sums())
+
+
+def account_counts(silver: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:
+    """Hour rows, distinct-action rows and distinct-IP rows per (service, account_id).
+
+    One grouping-sets aggregation; ``gid`` tells the kinds apart (``HOUR_SET``,
+    ``ACTION_SET``, ``IP_SET``). Feed it to ``time_profile(..., with_distinct=True)``.
+    """
+    keys = ["service", "account_id"]
+    return _event_rows(silver, services).groupingSets(
+        [[*keys, "hour"], [*keys, "eventName"], [*keys, "sourceIPAddress"]],
+        *keys, "hour", "eventName", "sourceIPAddress",
+    ).agg(F.grouping_id().alias("gid"), *_counter_sums())
 
 
 def account_distinct_counts(silver: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:
@@ -132,24 +163,42 @@ def entropy_of_hours(hist: Column, timed: Column) -> Column:
     return F.when(F.size(hist) >= 2, ent).otherwise(F.lit(0.0))
 
 
-def time_profile(hourly: DataFrame) -> DataFrame:
+def time_profile(hourly: DataFrame, with_distinct: bool = False) -> DataFrame:
     """Per (service, account_id): totals and time statistics from hour counts.
 
-    ``hist`` holds at most 24 (hour, n) entries per account, so the collect is bounded.
+    ``hourly`` is ``account_hour_counts`` or, with ``with_distinct``, the rows
+    of ``account_counts``, whose action and IP rows add ``unique_actions`` and
+    ``unique_ips``. ``hist`` holds at most 25 (hour, n) entries per account, so
+    the collect is bounded.
     """
-    timed_n = F.when(F.col("hour").isNotNull(), F.col("n"))
+    is_hour_row = (F.col("gid") == HOUR_SET) if with_distinct else F.lit(True)
+    hour_row = is_hour_row & F.col("hour").isNotNull()
+
+    def h(c: str) -> Column:
+        return F.sum(F.when(is_hour_row, F.col(c)))
+
+    timed_n = F.when(hour_row, F.col("n"))
+    distinct = (
+        [
+            F.count_if((F.col("gid") == ACTION_SET) & F.col("eventName").isNotNull()).alias("unique_actions"),
+            F.count_if((F.col("gid") == IP_SET) & F.col("sourceIPAddress").isNotNull()).alias("unique_ips"),
+        ]
+        if with_distinct
+        else []
+    )
     agg = hourly.groupBy("service", "account_id").agg(
-        F.sum("n").alias("total_events"),
-        F.sum("errors").alias("has_errors"),
-        F.sum("roots").alias("root_activity"),
-        F.sum("night").alias("night_activity"),
-        F.sum("weekend").alias("weekend_activity"),
-        F.sum("sensitive").alias("sensitive_actions"),
-        *[F.sum(k).alias(k) for k in EVENT_CLASSES],
+        h("n").alias("total_events"),
+        h("errors").alias("has_errors"),
+        h("roots").alias("root_activity"),
+        h("night").alias("night_activity"),
+        h("weekend").alias("weekend_activity"),
+        h("sensitive").alias("sensitive_actions"),
+        *[h(k).alias(k) for k in EVENT_CLASSES],
         F.sum(timed_n).alias("timed"),
         F.sum(F.col("hour") * timed_n).alias("hour_sum"),
-        F.max(F.when(F.col("hour").isNotNull(), F.struct(F.col("n"), (-F.col("hour")).alias("neg_hour")))).alias("mode"),
-        F.collect_list(F.when(F.col("hour").isNotNull(), F.struct("hour", "n"))).alias("hist"),
+        F.max(F.when(hour_row, F.struct(F.col("n"), (-F.col("hour")).alias("neg_hour")))).alias("mode"),
+        F.collect_list(F.when(hour_row, F.struct("hour", "n"))).alias("hist"),
+        *distinct,
     )
     total = F.col("total_events")
     return agg.select(
@@ -172,6 +221,7 @@ def time_profile(hourly: DataFrame) -> DataFrame:
         (F.col("sensitive_actions") / total).alias("sensitive_ratio"),
         (F.col("root_activity") / total).alias("root_ratio"),
         entropy_of_hours(F.col("hist"), F.col("timed")).alias("time_entropy"),
+        *(["unique_actions", "unique_ips"] if with_distinct else []),
     )
 
 
@@ -181,9 +231,7 @@ def account_features(silver: DataFrame, services: Sequence[str] = SERVICES) -> D
     Every service counter is computed for every row; ``wide_features``
     projects the ones that belong to a service.
     """
-    profile = time_profile(account_hour_counts(silver, services))
-    distinct = account_distinct_counts(silver, services)
-    joined = profile.join(distinct, ["service", "account_id"], "inner")
+    joined = time_profile(account_counts(silver, services), with_distinct=True)
     ordered = [
         "service", "account_id", "total_events", "unique_actions", "unique_ips",
         "has_errors", "root_activity", "night_activity", "weekend_activity",

@@ -16,7 +16,7 @@ from auditspark.constants import EVENT_CLASSES, SENSITIVE_ACTIONS, SERVICES
 from auditspark.operators.common import broadcast_if_small
 from auditspark.operators.features import (
     SERVICE_COUNTERS,
-    account_distinct_counts,
+    account_counts,
     account_features,
     account_hour_counts,
     silver_events,
@@ -39,12 +39,8 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_activity_counts(spark: SparkSession, data_dir: str, services: Sequence[str] = ACTIVITY_SERVICES) -> DataFrame:
     """Events, distinct actions and IPs, errors and Root calls per (service, account)."""
-    silver = _silver(spark, data_dir)
-    prof = time_profile(account_hour_counts(silver, services)).select(
-        "service", "account_id", "total_events", "has_errors", "root_activity"
-    )
-    dist = account_distinct_counts(silver, services)
-    return prof.join(dist, ["service", "account_id"]).select(
+    counts = account_counts(_silver(spark, data_dir), services)
+    return time_profile(counts, with_distinct=True).select(
         "service", "account_id", "total_events", "unique_actions", "unique_ips", "has_errors", "root_activity"
     )
 
@@ -197,9 +193,8 @@ FROM j GROUP BY 1 HAVING count(ip) > 0
 
 def standard_scale_fit(spark: SparkSession, data_dir: str, services: Sequence[str] = ACTIVITY_SERVICES) -> DataFrame:
     """Per-service mean and population spread of total_events and unique_ips; saved as a table."""
-    silver = _silver(spark, data_dir)
-    prof = time_profile(account_hour_counts(silver, services)).select("service", "account_id", "total_events")
-    feats = prof.join(account_distinct_counts(silver, services), ["service", "account_id"])
+    counts = account_counts(_silver(spark, data_dir), services)
+    feats = time_profile(counts, with_distinct=True).select("service", "account_id", "total_events", "unique_ips")
     stats = fit_standard_scaler(feats, ["total_events", "unique_ips"])
     return write_and_read(spark, stats, new_run_dir(spark, "scaler_stats")).select("service", "feature", "mean", "scale")
 
