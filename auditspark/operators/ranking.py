@@ -3,7 +3,8 @@
 A global running sum over an ordering is the core of exact percentiles, ROC-AUC
 and rank-based splits. Computing it with a window that has no partition key
 moves every row into one task. Instead rows are range-partitioned on the
-ordering; each range partition's totals (one row per partition and group) are
+ordering and written with their range number, so that totals and rows agree on
+the ranges whatever columns each needs; each range's totals (one row per partition and group) are
 turned into offsets by a window over that tiny table and broadcast back;
 inside each partition a partitioned window adds the local running sum. No
 task ever holds more than one range partition.
@@ -12,11 +13,14 @@ task ever holds more than one range partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from auditspark.session import checkpoint_root
+
 
 def _num_ranges(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -37,7 +41,9 @@ def prefix_sums(
     """
     n = num_ranges or _num_ranges(df)
     keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    path = f"{checkpoint_root(df.sparkSession)}/ranges-{uuid4().hex}"
+    df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     w_off = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -45,7 +51,8 @@ def prefix_sums(
         *group_cols,
         *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
     )
-    joined = ranged.join(F.broadcast(offsets), ["_pid", *group_cols])
+    same = [ranged[c].eqNullSafe(offsets[c]) for c in ("_pid", *group_cols)]
+    joined = ranged.join(F.broadcast(offsets), same).drop(*[offsets[c] for c in ("_pid", *group_cols)])
     w_loc = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(
         *df.columns,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -32,12 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep stream progress write below it. It must be
-    set on the session (a shared file system on a cluster).
+    Jobs that cut lineage or keep stream progress write below it. Where it is
+    unset, a session that runs on one machine gets a temporary folder; on a
+    cluster the setting is required, since executors don't share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set on the session")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="auditspark-"))
     return root.rstrip("/")
 
 
