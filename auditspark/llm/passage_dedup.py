@@ -144,7 +144,7 @@ def remove_repeated_passages(
 
     found = space.save(repeated_runs(docs, symbols, parts, inside=False), "runs")
     open_runs = with_runs(docs, found.where(~F.col("settled")), id_col, ("start", "length"))
-    single = space.save(repeated_runs(open_runs, single_windows, parts, inside=False).where("settled"), "windows")
+    single = space.save(repeated_runs(open_runs, single_windows, parts, inside=False, single=True).where("settled"), "windows")
     repeats = found.where("settled").unionByName(single)
     judged = with_runs(docs, repeats, id_col, ("start", "length"), "left")
     return apply_to_texts(judged, cut, id_col, "n_words long, n_removed long, kept string")

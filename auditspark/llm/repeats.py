@@ -42,7 +42,7 @@ class Runs:
         return Runs(*(getattr(self, f.name)[rows] for f in fields(self)))
 
 
-KINDS = {"key": np.uint64, "whole": np.uint64, "doc": np.int64, "start": np.int64, "length": np.int32}
+KINDS = {"key": np.uint64, "whole": np.uint64, "doc": np.int64, "start": np.uint32, "length": np.uint16}
 PACKED = "part int, settled boolean, " + ", ".join(f"{name} binary" for name in KINDS)
 FOUND = "doc long, start long, length int, key long, settled boolean"
 
@@ -95,9 +95,13 @@ def repeated_runs(
     find: Callable[[TextBlock, pa.RecordBatch], Runs],
     parts: int,
     inside: bool,
+    single: bool = False,
 ) -> DataFrame:
     """Runs that repeat earlier ones (``settled``), and runs to compare in detail.
 
+    With ``single``, every run is one window and its key is the hash of its
+    content, so neither the length nor a second hash has to travel.
+
     ``docs`` has id and text first; ``find`` gets a block of texts and their
     rows and returns runs whose ``doc`` is the text's number in the block.
     """
@@ -108,7 +112,10 @@ def repeated_runs(
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         rows = [(p, order[cuts[p] : cuts[p + 1]]) for p in range(parts) if cuts[p] < cuts[p + 1]]
         columns = [
-            pa.array([getattr(runs, name)[at].astype(kind).tobytes() for _, at in rows], pa.binary())
+            pa.array(
+                [b"" if single and name in ("whole", "length") else getattr(runs, name)[at].astype(kind).tobytes() for _, at in rows],
+                pa.binary(),
+            )
             for name, kind in KINDS.items()
         ]
         yield pa.RecordBatch.from_arrays(
@@ -145,7 +152,12 @@ def repeated_runs(
 
         def unpack(settled: bool) -> Runs:
             rows = np.flatnonzero(known == settled)
-            return Runs(*(np.frombuffer(b"".join(columns[name][i] for i in rows), kind) for name, kind in KINDS.items()))
+            found = {
+                name: np.frombuffer(b"".join(columns[name][i] for i in rows), kind) for name, kind in KINDS.items()
+            }
+            if single:
+                found |= {"whole": found["key"], "length": np.ones(len(found["key"]), np.uint16)}
+            return Runs(**found)
 
         done, runs = unpack(True), unpack(False)
         repeats = settle(runs, inside)
@@ -163,7 +175,7 @@ def repeated_runs(
         return pa.table(
             {
                 "doc": out.doc,
-                "start": out.start,
+                "start": out.start.astype(np.int64),
                 "length": out.length.astype(np.int32),
                 "key": out.key.view(np.int64),
                 "settled": settled,
