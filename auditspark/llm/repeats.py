@@ -44,6 +44,7 @@ class Runs:
 
 KINDS = {"key": np.uint64, "whole": np.uint64, "doc": np.int64, "start": np.uint32, "length": np.uint16}
 PACKED = "part int, settled boolean, " + ", ".join(f"{name} binary" for name in KINDS)
+# The key is given for runs to compare only.
 FOUND = "doc long, start long, length int, key long, settled boolean"
 
 
@@ -177,7 +178,7 @@ def repeated_runs(
                 "doc": out.doc,
                 "start": out.start.astype(np.int64),
                 "length": out.length.astype(np.int32),
-                "key": out.key.view(np.int64),
+                "key": np.where(settled, np.uint64(0), out.key).view(np.int64),
                 "settled": settled,
             }
         )
