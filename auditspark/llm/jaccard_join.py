@@ -8,7 +8,7 @@ some shingle of their shortest prefixes form neighbourhoods. Inside these, each
 document's prefix is lengthened by the candidates it is expected to draw, and
 only pairs with that many shared prefix shingles are verified, exactly.
 
-Equal sets are one entry. Neighbourhoods beyond ``CELL`` shingles are split into
+Equal sets are one entry. Neighbourhoods beyond ``CELL`` shingles or ``CELL_SETS`` sets are split into
 blocks that meet pairwise, so tasks stay small and no pair is missed. A shingle
 that many documents hold travels once per few megabytes of input.
 
@@ -32,10 +32,12 @@ from auditspark.llm.repeats import parts_for
 from auditspark.llm.words import TextBlock, mix, prefix_hashes, span_hashes, text_blocks, windows
 from auditspark.llm.workspace import Workspace
 
-SLOTS = 1 << 20
-PIECES = 16
+SLOTS = 1 << 22
+PIECES = 64
+MOST_COUNTED = 65_535
 MOST_MATCHES = 8
-CELL = 400_000
+CELL = 1_500_000
+CELL_SETS = 2000
 GROUP = 2_000_000
 
 
@@ -58,25 +60,28 @@ def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """For each slot of shingle hashes, the number of binary digits of its count over all documents."""
+    """For each slot of shingle hashes, how often it occurs in all documents, up to ``MOST_COUNTED``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                total += np.bincount((shingle_sets(block, width)[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        parts = [x.tobytes() for x in np.split(total, PIECES)]
+            slots = [
+                (shingle_sets(block, width)[1] % np.uint64(SLOTS)).astype(np.int64) for block in text_blocks(batch.column(1))
+            ]
+            total += np.bincount(np.concatenate(slots or [np.zeros(0, np.int64)]), minlength=SLOTS)
+        parts = [x.tobytes() for x in np.split(np.minimum(total, MOST_COUNTED).astype(np.uint16), PIECES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(parts)], names=["piece", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist())
-        return pa.table({"piece": table.column("piece")[:1], "counts": [total.tobytes()]})
+        total = sum(np.frombuffer(x, np.uint16).astype(np.int64) for x in table.column("counts").to_pylist())
+        return pa.table(
+            {"piece": table.column("piece")[:1], "counts": [np.minimum(total, MOST_COUNTED).astype(np.uint16).tobytes()]}
+        )
 
     kind = "piece int, counts binary"
     rows = docs.mapInArrow(count, kind).groupBy("piece").applyInArrow(add, kind).collect()
-    found = {row["piece"]: np.frombuffer(row["counts"], np.int64) for row in rows}
-    counts = np.concatenate([found.get(i, np.zeros(SLOTS // PIECES, np.int64)) for i in range(PIECES)])
-    return np.frexp(counts.astype(np.float64))[1].astype(np.uint8)
+    found = {row["piece"]: np.frombuffer(row["counts"], np.uint16) for row in rows}
+    return np.concatenate([found.get(i, np.zeros(SLOTS // PIECES, np.uint16)) for i in range(PIECES)])
 
 
 def least_shared(size: np.ndarray, percent: int) -> np.ndarray:
@@ -95,6 +100,7 @@ def join_similar(
     space = Workspace(docs.sparkSession, "similar")
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     frequency = shingle_frequencies(docs, width)
+    usual = int(np.median(frequency))
     parts = parts_for(docs, "text")
 
     def ordered_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -174,12 +180,22 @@ def join_similar(
     # Entries: one document for each distinct set; only neighbourhoods with two of them are compared.
     entries = sets.where("size > 0").groupBy("digest", "digest2", "size").agg(F.min("doc").alias("entry"))
     entries = space.save(entries, "entries")
-    placed = entries.select(F.col("entry").alias("id"), "size").join(near, "id")
-    sums = placed.groupBy("component").agg(F.sum("size").alias("total"), F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("total") / CELL).cast("int")
-    placed = placed.join(sums, "component").select(
-        "id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")
+    # Similar sets are about equally large: each is compared in its own band of sizes and in the next one.
+    band = F.floor(F.log("size") / (np.log(100 / percent) * (1 + 1e-9) or 1.0))
+    own, lower = F.struct(band.alias("band"), F.lit(False).alias("lower")), F.struct((band + 1).alias("band"), F.lit(True).alias("lower"))
+    placed = (
+        entries.select(F.col("entry").alias("id"), "size")
+        .join(near, "id")
+        .select("id", "size", "component", F.inline(F.array(own, lower)))
+        .withColumn("near", F.xxhash64("component", "band"))
+    )
+    sums = placed.groupBy("near").agg(
+        F.sum("size").alias("total"), F.count("*").alias("n"), F.min("lower").alias("all_lower")
     )
+    sums = sums.where("n > 1 and not all_lower").select("near", "total", "n")
+    blocks = F.ceil(F.greatest(F.col("total") / CELL, F.col("n") / CELL_SETS)).cast("int")
+    cell = F.struct("near", "lower", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+    placed = placed.join(sums, "near").groupBy("id").agg(F.collect_list(cell).alias("cells"))
     placed = space.save(placed, "placed")
     groups = 1 + (sums.agg(F.sum("total")).first()[0] or 0) // GROUP
 
@@ -190,20 +206,20 @@ def join_similar(
                 begin = np.cumsum(size) - size
                 # The more candidates the prefix draws, the more matches are asked for.
                 shortest = size - least_shared(size, percent) + 1
-                drawn = np.concatenate([[0.0], np.cumsum(np.exp2(often.astype(np.float64)))])
+                drawn = np.concatenate([[0.0], np.cumsum(np.maximum(often.astype(np.float64) - usual, 1))])
                 mean = (drawn[begin + np.minimum(shortest, size)] - drawn[begin]) / shortest
                 matches = np.clip(np.log2(np.maximum(mean, 1)).astype(np.int64), 1, MOST_MATCHES)
                 matches = np.minimum(matches, np.maximum(1, least_shared(size, percent)))
                 rows = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), *rows.columns[2:], pa.array(matches), pa.array([x.tobytes() for x in np.split(hashes, begin[1:])])],
-                    names=["doc", "component", "blocks", "block", "matches", "shingles"],
+                    [rows.column(0), rows.column(2), pa.array(matches), pa.array([x.tobytes() for x in np.split(hashes, begin[1:])])],
+                    names=["doc", "cells", "matches", "shingles"],
                 )
 
     def verify(table: pa.Table) -> pa.Table:
         doc, cell, block = (np.asarray(table.column(c)) for c in ("doc", "cell", "block"))
         split, matches = np.asarray(table.column("split")), np.asarray(table.column("matches"))
-        shingles = table.column("shingles")
+        shingles, lower = table.column("shingles"), np.asarray(table.column("lower"))
         order = np.lexsort((doc, cell))
         edges = np.flatnonzero(np.concatenate([[True], cell[order][1:] != cell[order][:-1], [True]]))
         found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -218,6 +234,7 @@ def join_similar(
             maybe = shared >= np.minimum(asked[:, None], asked[None, :])
             if split[at[0]]:
                 maybe &= block[at][:, None] != block[at][None, :]
+            maybe &= ~(lower[at][:, None] & lower[at][None, :])
             np.fill_diagonal(maybe, False)
             some = np.flatnonzero(maybe.any(axis=1))
             if not len(some):
@@ -229,12 +246,14 @@ def join_similar(
         none = np.zeros(0, np.int64)
         return pa.table({"a": np.concatenate([none, *(f[0] for f in found)]), "b": np.concatenate([none, *(f[1] for f in found)])})
 
-    texts = docs.join(placed.withColumnRenamed("id", "doc"), "doc").select("doc", "text", "component", "blocks", "block")
-    loaded = texts.mapInArrow(load, "doc long, component long, blocks int, block int, matches long, shingles binary")
-    cells = loaded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc", "block", "matches", "shingles",
+    cells = placed.schema["cells"].dataType.simpleString()
+    texts = docs.join(placed.withColumnRenamed("id", "doc"), "doc").select("doc", "text", "cells")
+    loaded = texts.mapInArrow(load, f"doc long, cells {cells}, matches long, shingles binary")
+    cells = loaded.select("doc", "matches", "shingles", F.inline("cells"))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "doc", "block", "lower", "matches", "shingles",
         (F.col("block") != F.col("other")).alias("split"),
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+        F.xxhash64("near", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
     )
     links = cells.withColumn("group", F.pmod("cell", F.lit(groups))).groupBy("group").applyInArrow(verify, "a long, b long")
     joined = connected_components(space.save(links, "links"), space)
