@@ -5,8 +5,9 @@ documents in a table of fixed size; collisions there change the cost only. Sets
 as similar as asked share one of the first few shingles in this order, and
 ``m`` of them if these prefixes are ``m`` - 1 longer. Documents that meet in
 some shingle of their shortest prefixes form neighbourhoods. Inside these, each
-document's prefix is lengthened by the candidates it is expected to draw, and
-only pairs with that many shared prefix shingles are verified, exactly.
+document's prefix is lengthened by the candidates it is expected to draw. Only
+documents linked by pairs with that many shared prefix shingles are verified,
+exactly, on their whole sets.
 
 Equal sets are one entry. Neighbourhoods beyond ``CELL`` shingles or ``CELL_SETS`` sets are split into
 blocks that meet pairwise, so tasks stay small and no pair is missed. A shingle
@@ -35,7 +36,7 @@ from auditspark.llm.workspace import Workspace
 SLOTS = 1 << 22
 PIECES = 64
 MOST_COUNTED = 65_535
-MOST_MATCHES = 8
+LEAST_MATCHES, MOST_MATCHES = 2, 8
 CELL = 1_500_000
 CELL_SETS = 2000
 GROUP = 2_000_000
@@ -114,21 +115,28 @@ def join_similar(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                of, hashes, size, _ = ordered_sets(block)
+                of, hashes, size, often = ordered_sets(block)
                 begin = np.cumsum(size) - size
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(k)))]) for k in (1, 2)]
                 digests = [pa.array((s[begin + size] - s[begin]).view(np.int64)) for s in sums]
+                # The more candidates the shortest prefix draws, the longer it gets and the more matches are asked for.
+                shortest = np.minimum(size, size - least_shared(size, percent) + 1)
+                drawn = np.concatenate([[0.0], np.cumsum(np.maximum(often.astype(np.float64) - usual, 1))])
+                mean = (drawn[begin + shortest] - drawn[begin]) / np.maximum(shortest, 1)
+                matches = np.clip(np.log2(np.maximum(mean, 1)).astype(np.int64) + LEAST_MATCHES, 1, MOST_MATCHES)
+                matches = np.minimum(matches, np.maximum(1, least_shared(size, percent)))
                 rank = np.arange(len(of)) - begin[of]
-                first = rank <= (size - least_shared(size, percent))[of]
+                first = rank < (shortest + matches - 1)[of]
                 cuts = np.cumsum(np.bincount(of[first], minlength=len(block)))
                 data = hashes[first]
                 prefixes = [x.tobytes() for x in np.split(data, cuts[:-1])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)), pa.array(size), *digests, pa.array(prefixes, pa.binary())],
-                    names=["doc", "size", "digest", "digest2", "prefix"],
+                    [batch.column(0).slice(block.first, len(block)), pa.array(size), *digests]
+                    + [pa.array(matches), pa.array(prefixes, pa.binary())],
+                    names=["doc", "size", "digest", "digest2", "matches", "prefix"],
                 )
 
-    described = "doc long, size long, digest long, digest2 long, prefix binary"
+    described = "doc long, size long, digest long, digest2 long, matches long, prefix binary"
     sets = space.save(docs.mapInArrow(describe, described), "sets")
 
     def meet(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +180,8 @@ def join_similar(
             }
         )
 
-    packed = sets.where("size > 0").select("doc", "prefix").mapInArrow(
+    shortest = F.expr("substring(prefix, 1, length(prefix) - 8 * (matches - 1))")
+    packed = sets.where("size > 0").select("doc", shortest.alias("prefix")).mapInArrow(
         send, "part int, key binary, doc binary, a binary, b binary"
     )
     near = connected_components(packed.groupBy("part").applyInArrow(gather, "a long, b long"), space)
@@ -180,40 +189,36 @@ def join_similar(
     # Entries: one document for each distinct set; only neighbourhoods with two of them are compared.
     entries = sets.where("size > 0").groupBy("digest", "digest2", "size").agg(F.min("doc").alias("entry"))
     entries = space.save(entries, "entries")
-    # Similar sets are about equally large: each is compared in its own band of sizes and in the next one.
-    band = F.floor(F.log("size") / (np.log(100 / percent) * (1 + 1e-9) or 1.0))
-    own, lower = F.struct(band.alias("band"), F.lit(False).alias("lower")), F.struct((band + 1).alias("band"), F.lit(True).alias("lower"))
-    placed = (
-        entries.select(F.col("entry").alias("id"), "size")
-        .join(near, "id")
-        .select("id", "size", "component", F.inline(F.array(own, lower)))
-        .withColumn("near", F.xxhash64("component", "band"))
-    )
-    sums = placed.groupBy("near").agg(
-        F.sum("size").alias("total"), F.count("*").alias("n"), F.min("lower").alias("all_lower")
-    )
-    sums = sums.where("n > 1 and not all_lower").select("near", "total", "n")
-    blocks = F.ceil(F.greatest(F.col("total") / CELL, F.col("n") / CELL_SETS)).cast("int")
-    cell = F.struct("near", "lower", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
-    placed = placed.join(sums, "near").groupBy("id").agg(F.collect_list(cell).alias("cells"))
-    placed = space.save(placed, "placed")
-    groups = 1 + (sums.agg(F.sum("total")).first()[0] or 0) // GROUP
+    def place(near: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """The cells where each entry meets others of its neighbourhood, and the number of groups to deal them into."""
+        # Similar sets are about equally large: each is compared in its own band of sizes and in the next one.
+        band = F.floor(F.log("size") / (np.log(100 / percent) * (1 + 1e-9) or 1.0))
+        own = F.struct(band.alias("band"), F.lit(False).alias("lower"))
+        lower = F.struct((band + 1).alias("band"), F.lit(True).alias("lower"))
+        placed = (
+            entries.select(F.col("entry").alias("id"), "size")
+            .join(near, "id")
+            .select("id", "size", "component", F.inline(F.array(own, lower)))
+            .withColumn("near", F.xxhash64("component", "band"))
+        )
+        sums = placed.groupBy("near").agg(
+            F.sum("size").alias("total"), F.count("*").alias("n"), F.min("lower").alias("all_lower")
+        )
+        sums = sums.where("n > 1 and not all_lower").select("near", "total", "n")
+        blocks = F.ceil(F.greatest(F.col("total") / CELL, F.col("n") / CELL_SETS)).cast("int")
+        cell = F.struct("near", "lower", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+        placed = placed.join(sums, "near").groupBy(F.col("id").alias("doc")).agg(F.collect_list(cell).alias("cells"))
+        return space.save(placed, name), 1 + (sums.agg(F.sum("total")).first()[0] or 0) // GROUP
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                of, hashes, size, often = ordered_sets(block)
-                begin = np.cumsum(size) - size
-                # The more candidates the prefix draws, the more matches are asked for.
-                shortest = size - least_shared(size, percent) + 1
-                drawn = np.concatenate([[0.0], np.cumsum(np.maximum(often.astype(np.float64) - usual, 1))])
-                mean = (drawn[begin + np.minimum(shortest, size)] - drawn[begin]) / shortest
-                matches = np.clip(np.log2(np.maximum(mean, 1)).astype(np.int64), 1, MOST_MATCHES)
-                matches = np.minimum(matches, np.maximum(1, least_shared(size, percent)))
+                of, hashes = shingle_sets(block, width)
+                cuts = np.searchsorted(of, np.arange(1, len(block)))
                 rows = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(2), pa.array(matches), pa.array([x.tobytes() for x in np.split(hashes, begin[1:])])],
-                    names=["doc", "cells", "matches", "shingles"],
+                    [rows.column(0), rows.column(2), pa.array([x.tobytes() for x in np.split(hashes, cuts)])],
+                    names=["doc", "cells", "shingles"],
                 )
 
     def verify(table: pa.Table) -> pa.Table:
@@ -228,35 +233,39 @@ def join_similar(
             if high - low < 2:
                 continue
             sets = [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in at]
-            size, asked = np.array([len(s) for s in sets]), matches[at]
-            prefix = np.minimum(size, size - least_shared(size, percent) + asked)
-            shared = _intersections([s[:k] for s, k in zip(sets, prefix)])
-            maybe = shared >= np.minimum(asked[:, None], asked[None, :])
+            both, size, asked = _intersections(sets), np.array([len(s) for s in sets]), matches[at]
+            union = size[:, None] + size[None, :] - both
+            # With ``matches``, sets are prefixes that must share so many shingles; without, they are whole.
+            linked = np.where(
+                asked[:, None] > 0, both >= np.minimum(asked[:, None], asked[None, :]), 100 * both >= percent * union
+            )
             if split[at[0]]:
-                maybe &= block[at][:, None] != block[at][None, :]
-            maybe &= ~(lower[at][:, None] & lower[at][None, :])
-            np.fill_diagonal(maybe, False)
-            some = np.flatnonzero(maybe.any(axis=1))
-            if not len(some):
-                continue
-            both = _intersections([sets[i] for i in some])
-            union = size[some][:, None] + size[some][None, :] - both
-            linked = maybe[np.ix_(some, some)] & (100 * both >= percent * union)
-            found.append((doc[at][some], doc[at][some][link_labels(linked)]))
+                linked &= block[at][:, None] != block[at][None, :]
+            linked &= ~(lower[at][:, None] & lower[at][None, :])
+            np.fill_diagonal(linked, False)
+            some = np.flatnonzero(linked.any(axis=1))
+            if len(some):
+                found.append((doc[at][some], doc[at][some][link_labels(linked[np.ix_(some, some)])]))
         none = np.zeros(0, np.int64)
         return pa.table({"a": np.concatenate([none, *(f[0] for f in found)]), "b": np.concatenate([none, *(f[1] for f in found)])})
 
-    cells = placed.schema["cells"].dataType.simpleString()
-    texts = docs.join(placed.withColumnRenamed("id", "doc"), "doc").select("doc", "text", "cells")
-    loaded = texts.mapInArrow(load, f"doc long, cells {cells}, matches long, shingles binary")
-    cells = loaded.select("doc", "matches", "shingles", F.inline("cells"))
-    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc", "block", "lower", "matches", "shingles",
-        (F.col("block") != F.col("other")).alias("split"),
-        F.xxhash64("near", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-    )
-    links = cells.withColumn("group", F.pmod("cell", F.lit(groups))).groupBy("group").applyInArrow(verify, "a long, b long")
-    joined = connected_components(space.save(links, "links"), space)
+    def links(rows: DataFrame, groups: int) -> DataFrame:
+        cells = rows.select("doc", "matches", "shingles", F.inline("cells"))
+        cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+            "doc", "block", "lower", "matches", "shingles",
+            (F.col("block") != F.col("other")).alias("split"),
+            F.xxhash64("near", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+        )
+        return cells.withColumn("group", F.pmod("cell", F.lit(groups))).groupBy("group").applyInArrow(verify, "a long, b long")
+
+    # First only prefixes meet; whole sets then travel within the smaller neighbourhoods that this leaves.
+    placed, groups = place(near, "meeting")
+    prefixes = sets.select("doc", "matches", F.col("prefix").alias("shingles")).join(placed, "doc")
+    near = connected_components(space.save(links(prefixes, groups), "candidates"), space)
+    placed, groups = place(near, "placed")
+    kind = f"doc long, cells {placed.schema['cells'].dataType.simpleString()}, shingles binary"
+    whole = docs.join(placed, "doc").select("doc", "text", "cells").mapInArrow(load, kind).withColumn("matches", F.lit(0).cast("long"))
+    joined = connected_components(space.save(links(whole, groups), "links"), space)
     entries = entries.join(joined.withColumnRenamed("id", "entry"), "entry", "left")
     keys = ["digest", "digest2", "size"]
     return sets.join(entries.select(*keys, "entry", "component"), keys, "left").select(
