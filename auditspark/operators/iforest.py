@@ -296,7 +296,7 @@ def path_lengths(m: dict, x: np.ndarray) -> np.ndarray:
     n = x.shape[0]
     idx = np.broadcast_to(m["roots"], (n, m["roots"].size)).copy()
     rows = np.arange(n)[:, None]
-    for _ in range(64):
+    while True:
         f = m["feat"][idx]
         split = f >= 0
         if not split.any():

@@ -28,7 +28,8 @@ RECORD_SCHEMA = (
     ">"
 )
 
-BATCH_SCHEMA = f"struct<Records:array<{RECORD_SCHEMA}>>"
+# Records are first kept as text, so one that isn't an object costs no other.
+BATCH_SCHEMA = "struct<Records:array<string>>"
 
 # Flat event columns produced from a record, in output order, with the
 # record field each comes from.
@@ -55,9 +56,14 @@ FLAT_COLUMNS = ("file_key", *[d for d, _ in FLAT_FIELDS], "requestParametersinst
 
 
 def records_array(body: Column | str = "body") -> Column:
-    """The body's Records as an array of record structs; null when the body is unreadable."""
+    """The body's Records as an array of record structs; null when the body is unreadable.
+
+    Entries that aren't objects are left out.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, BATCH_SCHEMA, {"mode": "PERMISSIVE"})["Records"]
+    texts = F.from_json(b, BATCH_SCHEMA, {"mode": "PERMISSIVE"})["Records"]
+    objects = F.filter(texts, lambda text: text.startswith("{"))
+    return F.transform(objects, lambda text: F.from_json(text, RECORD_SCHEMA, {"mode": "PERMISSIVE"}))
 
 
 def with_records(batches: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Delivered files (rows of ``file_key``, ``delivered_at``, ``body``) arrive as
 Parquet files in a source folder. Two checkpointed queries run over the same
-source: one appends flat events, one appends quarantined files. Records
-already written by earlier batches are dropped by streaming deduplication on
-eventID (state kept in the checkpoint); records without an eventID are all
-kept. Both sinks are Spark's exactly-once file sinks, so a stop and restart
+source: one appends flat events, one appends quarantined files. Neither keeps
+state: ``ingested_events`` takes each eventID from the earliest delivered file
+that holds it, in whatever order files came, and all records without one. Both sinks are Spark's exactly-once file sinks, so a stop and restart
 at any point gives the same final table.
 """
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from auditspark.operators.dedup import dedup_events
 from auditspark.sources import archive as arc
 
 LOG_BATCH_SCHEMA = StructType(
@@ -35,29 +35,13 @@ def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | N
     return reader.parquet(source_dir)
 
 
-def new_events(parsed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Flat records of a parsed stream, each non-null eventID once.
-
-    Without ``dedup_horizon`` the seen ids are kept for good (exact). With a
-    horizon such as ``'30 days'`` the state is bounded by a watermark on the
-    delivery time and copies delivered later than that are not recognised.
-    """
-    recs = arc.records_of(parsed)
-    flat = recs.select(
+def new_events(parsed: DataFrame) -> DataFrame:
+    """Flat records of a parsed stream, with their delivery time and place in the file."""
+    return arc.records_of(parsed).select(
         "delivered_at", "record_pos", "file_key",
         *[F.col(f"rec.{src}").alias(dst) for dst, src in arc.FLAT_FIELDS],
         F.col("rec.requestParameters").getItem("instanceType").alias("requestParametersinstanceType"),
     )
-    keyed = flat.withColumn(
-        "_copy_key",
-        F.when(F.col("eventID").isNull(), F.concat_ws("|", "file_key", F.col("delivered_at").cast("string"), F.col("record_pos").cast("string"))),
-    )
-    if dedup_horizon:
-        keyed = keyed.withWatermark("delivered_at", dedup_horizon)
-        out = keyed.dropDuplicatesWithinWatermark(["eventID", "_copy_key"])
-    else:
-        out = keyed.dropDuplicates(["eventID", "_copy_key"])
-    return out.drop("_copy_key")
 
 
 def run_archive_ingest(
@@ -66,7 +50,6 @@ def run_archive_ingest(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> None:
     """Process every file now in ``source_dir`` (available-now trigger) and stop.
 
@@ -75,7 +58,7 @@ def run_archive_ingest(
     """
     parsed = arc.with_records(_source(spark, source_dir, max_files_per_trigger))
     events = (
-        new_events(parsed, dedup_horizon)
+        new_events(parsed)
         .writeStream.format("parquet")
         .option("path", f"{table_dir}/events")
         .option("checkpointLocation", f"{checkpoint_dir}/events")
@@ -97,8 +80,10 @@ def run_archive_ingest(
 
 
 def ingested_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The flat event table written by the stream (committed files only)."""
-    return spark.read.parquet(f"{table_dir}/events").select(*EVENT_COLUMNS)
+    """The flat events written by the stream, each eventID from the earliest delivered file holding it."""
+    arrived = spark.read.parquet(f"{table_dir}/events").withColumn("arrival", F.struct("delivered_at", "file_key", "record_pos"))
+    first = dedup_events(arrived.where("eventID is not null"), ["arrival", *EVENT_COLUMNS], order_col="arrival")
+    return first.select(*EVENT_COLUMNS).unionByName(arrived.where("eventID is null").select(*EVENT_COLUMNS))
 
 
 def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Event counts per hour of event time and source host, from a stream of flat events.
 
-The stream deduplicates events on eventID (first arrival; rows without an id
-all count), parses the event time and appends one narrow row per counted
-event to an exactly-once file sink. No watermark drops late rows, so an event
-that arrives days late still counts in its own hour. The per-hour counts,
-exact distinct accounts included, are an aggregate over that sink.
+The stream parses the event time and appends one narrow row per delivered event
+to an exactly-once file sink; it keeps no state. No watermark drops late rows,
+so an event that arrives days late still counts in its own hour. The per-hour
+counts are an aggregate over that sink, which counts the first arrival of each
+event id, in whatever file or batch its copies came, and every row without one.
 """
 
 from __future__ import annotations
@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 
 from auditspark.functions.service import source_host
 from auditspark.functions.timeparse import parse_event_time, utc_hour_start
+from auditspark.operators.dedup import dedup_events
 from auditspark.sources.events import EVENT_SCHEMA
 
 
 def counted_rows(events: DataFrame) -> DataFrame:
-    """Deduplicated, timed rows (hour_start, host, account) of a stream of flat events."""
-    keyed = events.select(
-        "eventID", "ingest_seq", "eventTime", "eventSource", "userIdentityaccountId",
-        F.when(F.col("eventID").isNull(), F.col("ingest_seq")).alias("_copy_key"),
-    ).dropDuplicates(["eventID", "_copy_key"])
+    """Timed rows (event id, arrival, hour_start, host, account) of a stream of flat events."""
     ts = parse_event_time("eventTime")
-    return keyed.select(
+    return events.select(
+        "eventID",
         utc_hour_start(ts).alias("hour_start"),
         source_host("eventSource").alias("host"),
         F.col("userIdentityaccountId").alias("account_id"),
         "ingest_seq",
-    ).where(F.col("hour_start").isNotNull())
+    )
 
 
 def run_hourly_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
@@ -51,7 +49,8 @@ def run_hourly_counts(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 def hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per (hour_start, host): counted events and distinct non-null accounts."""
-    rows = spark.read.parquet(f"{table_dir}/counted")
-    return rows.groupBy("hour_start", "host").agg(
+    arrived = spark.read.parquet(f"{table_dir}/counted")
+    rows = dedup_events(arrived.where("eventID is not null")).unionByName(arrived.where("eventID is null"))
+    return rows.where("hour_start is not null").groupBy("hour_start", "host").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("account_id").alias("accounts")
     )
