@@ -138,7 +138,7 @@ def remove_repeated_strings(
                 begin = block.offsets[of] + runs["start"]
                 data = block.data.tobytes()
                 pieces = [data[i : i + n + width - 1] for i, n in zip(begin.tolist(), runs["length"].tolist())]
-                part = (runs["key"].view(np.uint64) >> np.uint64(20)) % np.uint64(parts * 4)
+                part = (runs["key"].view(np.uint64) >> np.uint64(20)) % np.uint64(parts * 16)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(part.astype(np.int32)),
