@@ -38,7 +38,7 @@ PIECES = 64
 MOST_COUNTED = 65_535
 LEAST_MATCHES, MOST_MATCHES = 2, 8
 CELL = 1_500_000
-CELL_SETS = 2000
+CELL_SETS = 700
 GROUP = 2_000_000
 
 
