@@ -163,22 +163,21 @@ def remove_repeated_strings(
         inner = np.ones(len(text), dtype=bool)
         inner[begin + length] = False
         text[inner] = np.frombuffer(b"".join(pieces), np.uint8)
-        found_doc, found_start, found_length = [], [], []
+        # Repeats of different lengths overlap; what leaves the task are the places they cover together.
+        change = np.zeros(len(text) + 1, dtype=np.int64)
         for size, places in maximal_repeats(text, width, int(length.max())):
             piece = np.searchsorted(begin, places, side="right") - 1
             of, at = doc[piece], start[piece] + places - begin[piece]
             first = np.lexsort((at, of))[0]
-            later = (of != of[first]) | (at != at[first])
-            found_doc.append(of[later])
-            found_start.append(at[later])
-            found_length.append(np.full(later.sum(), size - width + 1))
-        none = np.zeros(0, np.int64)
+            later = places[(of != of[first]) | (at != at[first])]
+            change[later] += 1
+            change[later + size - width + 1] -= 1
+        covered = np.concatenate([[False], np.cumsum(change) > 0])
+        edges = np.flatnonzero(covered[1:] != covered[:-1])
+        low, high = edges[::2], edges[1::2]
+        piece = np.searchsorted(begin, low, side="right") - 1
         return pa.table(
-            {
-                "doc": np.concatenate([none, *found_doc]),
-                "start": np.concatenate([none, *found_start]),
-                "length": np.concatenate([none, *found_length]).astype(np.int32),
-            }
+            {"doc": doc[piece], "start": start[piece] + low - begin[piece], "length": (high - low).astype(np.int32)}
         )
 
     def cut(block: TextBlock, of: np.ndarray, runs: dict[str, np.ndarray]) -> dict[str, list]:
