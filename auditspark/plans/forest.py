@@ -242,6 +242,11 @@ def production_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
+def suspects_most_anomalous_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All flagged accounts in the order to look at them: lowest score first, overall and so within each service."""
+    return alerts_of(_saved_scores(spark, data_dir)).orderBy("anomaly_score", "service", "account_id")
+
+
 def suspects_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts scored and flagged per service, with totals over all services."""
     s = _saved_scores(spark, data_dir)
@@ -254,19 +259,24 @@ def suspects_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def evaluate_scores(scores: DataFrame, truth: DataFrame, how: str = "left", q: float = 0.1) -> DataFrame:
+def evaluate_scores(scores: DataFrame, truth: DataFrame, how: str = "left", q: float | None = 0.1) -> DataFrame:
     """Per service: the q-percentile threshold, confusion, per-class report, accuracy and ROC-AUC.
 
     ``how='left'`` keeps every scored account (accounts without truth are
     counted in ``no_truth`` and left out of the metrics); ``how='inner'``
-    evaluates only accounts present in the labelled file.
+    evaluates only accounts present in the labelled file. Without ``q`` the
+    forest's own flags are evaluated and the threshold is null.
     """
     j = scores.join(truth.select("account_id", F.col("ground_truth").alias("truth")), "account_id", how)
-    thr = exact_percentiles(j, "score", [q], ["service"]).select("service", F.col("p0").alias("threshold"))
-    flags = j.join(F.broadcast(thr), "service").withColumn("predicted", (F.col("score") <= F.col("threshold")).cast("int"))
+    if q is None:
+        flags = j.withColumn("threshold", F.lit(None).cast("double")).withColumn("predicted", F.col("flagged").cast("int"))
+    else:
+        thr = exact_percentiles(j, "score", [q], ["service"]).select("service", F.col("p0").alias("threshold"))
+        flags = j.join(F.broadcast(thr), "service").withColumn("predicted", (F.col("score") <= F.col("threshold")).cast("int"))
     t, p = F.col("truth"), F.col("predicted")
     cm = flags.groupBy("service").agg(
         F.count(F.lit(1)).alias("accounts"),
+        F.first("threshold").alias("threshold"),
         F.count_if(t.isNull()).alias("no_truth"),
         F.count_if((t == 0) & (p == 0)).alias("tn"), F.count_if((t == 0) & (p == 1)).alias("fp"),
         F.count_if((t == 1) & (p == 0)).alias("fn"), F.count_if((t == 1) & (p == 1)).alias("tp"),
@@ -278,7 +288,7 @@ def evaluate_scores(scores: DataFrame, truth: DataFrame, how: str = "left", q: f
         return F.when(b == 0, F.lit(0.0)).otherwise(a / b)
 
     prec, rec = div(tp, tp + fp), div(tp, tp + fn)
-    return cm.join(thr, "service").join(auc, "service", "left").select(
+    return cm.join(auc, "service", "left").select(
         "service", "accounts", "no_truth", "threshold", "tn", "fp", "fn", "tp",
         prec.alias("precision"), rec.alias("recall"), div(2 * prec * rec, prec + rec).alias("f1"),
         div(tn + tp, tn + tp + fn + fp).alias("accuracy"), "auc",
@@ -307,8 +317,8 @@ def forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_against_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate service forest flags against a labelled event file (inner join on accounts)."""
-    return evaluate_scores(_saved_scores(spark, data_dir), ground_truth(trail_events(spark, data_dir)), "inner")
+    """Evaluate the service forests' own flags against a labelled event file (inner join on accounts)."""
+    return evaluate_scores(_saved_scores(spark, data_dir), ground_truth(trail_events(spark, data_dir)), "inner", None)
 
 
 def forest_class_report(scores: DataFrame, truth: DataFrame, service: str, q: float = 0.1) -> DataFrame:
