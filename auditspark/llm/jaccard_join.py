@@ -1,17 +1,19 @@
 """Join documents whose sets of word n-grams overlap, by adaptive multi-match prefixes.
 
-Shingles are ordered from rare to frequent, by counts gathered over all
-documents in a table of fixed size; collisions there change the cost only. Sets
-as similar as asked share one of the first few shingles in this order, and
-``m`` of them if these prefixes are ``m`` - 1 longer. Documents that meet in
-some shingle of their shortest prefixes form neighbourhoods. Inside these, each
-document's prefix is lengthened by the candidates it is expected to draw. Only
-documents linked by pairs with that many shared prefix shingles are verified,
-exactly, on their whole sets.
-
-Equal sets are one entry. Neighbourhoods beyond ``CELL`` shingles or ``CELL_SETS`` sets are split into
-blocks that meet pairwise, so tasks stay small and no pair is missed. A shingle
-that many documents hold travels once per few megabytes of input.
+A set similar to one of ``n`` shingles differs from it in a bounded number ``d``
+of them. Sets of about one size deal their shingles by hash into the same parts,
+more than ``d`` of them, so similar sets have a whole part in common. A
+document's prefix is its ``d`` + 1 parts that are expected to draw the fewest
+candidates, by counts gathered over all documents: where shingles are frequent,
+it takes fuller parts, all of whose shingles must be shared. Both sets order
+equal parts alike, so similar sets always meet in their prefixes. The counts'
+table has a fixed size; collisions there change the cost only.
+
+Documents that meet form neighbourhoods, and inside these, whole sets are
+compared exactly. Equal sets are one entry. Neighbourhoods beyond ``CELL``
+shingles or ``CELL_SETS`` sets are split into blocks that meet pairwise, so
+tasks stay small and no pair is missed. A part that many documents hold travels
+once per few megabytes of input.
 
 Defined results: a text with fewer words than a shingle has them all as its only
 one; null, empty and blank texts have none and are linked with nothing; rows
@@ -36,7 +38,7 @@ from auditspark.llm.workspace import Workspace
 SLOTS = 1 << 22
 PIECES = 64
 MOST_COUNTED = 65_535
-LEAST_MATCHES, MOST_MATCHES = 2, 8
+BAND = 1.5
 CELL = 1_500_000
 CELL_SETS = 700
 GROUP = 2_000_000
@@ -85,9 +87,40 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([found.get(i, np.zeros(SLOTS // PIECES, np.uint16)) for i in range(PIECES)])
 
 
-def least_shared(size: np.ndarray, percent: int) -> np.ndarray:
-    """How many shingles a set of this size shares with any set as similar as asked."""
-    return -(-size * percent // 100)
+def size_band(size: np.ndarray, percent: int) -> np.ndarray:
+    """Sets of one band deal their shingles into equally many parts; similar ones are in the same band or the next."""
+    return np.floor(np.log(np.maximum(size, 1)) / np.log(max(BAND, 110 / percent))).astype(np.int64)
+
+
+def prefixes(
+    of: np.ndarray, hashes: np.ndarray, often: np.ndarray, size: np.ndarray, band: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of the parts in each set's prefix, as sets of the given bands have them.
+
+    Shingles come by text; ``often`` says how many candidates each one draws.
+    """
+    differ = size * (100 - percent) // percent
+    widest = max(BAND, 110 / percent) ** (band + 1)
+    parts = np.where(size > 0, (widest * (100 - percent) / percent * 1.2).astype(np.int64) + 1, 0)
+    begin = np.cumsum(parts) - parts
+    part = begin[of] + ((hashes >> np.uint64(24)) % parts[of].astype(np.uint64)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    count = np.bincount(part, minlength=parts.sum())
+    edges = np.concatenate([[0], np.cumsum(count)])
+    prefix = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes[order]))])
+    sums = prefix[edges[1:]] - prefix[edges[:-1]]
+    # The rarest shingle bounds the candidates; each further one is taken to halve them.
+    draws = np.full(len(count), 40, dtype=np.int64)
+    filled = np.flatnonzero(count)
+    if len(filled):
+        rarest = np.minimum.reduceat(often[order], edges[:-1][filled])
+        draws[filled] = np.log2(np.maximum(rarest, 1)).astype(np.int64) - np.minimum(count[filled], 20)
+    text = np.repeat(np.arange(len(size)), parts)
+    number = np.arange(len(text)) - begin[text]
+    ranked = np.argsort((text << 40) + ((draws + 20) << 32) + number)
+    first = ranked[number < (differ + 1)[text]]
+    name = (band[text[first]] << 32) + number[first]
+    return text[first], mix(sums[first] ^ mix(name.astype(np.uint64)))
 
 
 def join_similar(
@@ -104,43 +137,35 @@ def join_similar(
     usual = int(np.median(frequency))
     parts = parts_for(docs, "text")
 
-    def ordered_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text and hash of all shingles from rare to frequent, the number in each text, and their frequency."""
-        of, hashes = shingle_sets(block, width)
-        often = frequency[(hashes % np.uint64(SLOTS)).astype(np.int64)]
-        order = np.argsort(often, kind="stable")
-        order = order[np.argsort(of[order], kind="stable")]
-        return of[order], hashes[order], np.bincount(of, minlength=len(block)), often[order]
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                of, hashes, size, often = ordered_sets(block)
+                of, hashes = shingle_sets(block, width)
+                size = np.bincount(of, minlength=len(block))
                 begin = np.cumsum(size) - size
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(k)))]) for k in (1, 2)]
                 digests = [pa.array((s[begin + size] - s[begin]).view(np.int64)) for s in sums]
-                # The more candidates the shortest prefix draws, the longer it gets and the more matches are asked for.
-                shortest = np.minimum(size, size - least_shared(size, percent) + 1)
-                drawn = np.concatenate([[0.0], np.cumsum(np.maximum(often.astype(np.float64) - usual, 1))])
-                mean = (drawn[begin + shortest] - drawn[begin]) / np.maximum(shortest, 1)
-                matches = np.clip(np.log2(np.maximum(mean, 1)).astype(np.int64) + LEAST_MATCHES, 1, MOST_MATCHES)
-                matches = np.minimum(matches, np.maximum(1, least_shared(size, percent)))
-                rank = np.arange(len(of)) - begin[of]
-                first = rank < (shortest + matches - 1)[of]
-                cuts = np.cumsum(np.bincount(of[first], minlength=len(block)))
-                data = hashes[first]
-                prefixes = [x.tobytes() for x in np.split(data, cuts[:-1])]
+                often = frequency[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(np.int64) - usual
+                own, largest = size_band(size, percent), size_band(size * 100 // percent, percent)
+                text, keys = prefixes(of, hashes, often, size, own, percent)
+                # Sets near the end of their band also meet those of the next one.
+                beyond = np.where(largest > own, size, 0)
+                some = beyond[of] > 0
+                text2, keys2 = prefixes(of[some], hashes[some], often[some], beyond, largest, percent)
+                text, keys = np.concatenate([text, text2]), np.concatenate([keys, keys2])
+                cuts = np.cumsum(np.bincount(text, minlength=len(block)))
+                found = np.split(keys[np.argsort(text, kind="stable")], cuts[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(size), *digests]
-                    + [pa.array(matches), pa.array(prefixes, pa.binary())],
-                    names=["doc", "size", "digest", "digest2", "matches", "prefix"],
+                    + [pa.array([x.tobytes() for x in found], pa.binary())],
+                    names=["doc", "size", "digest", "digest2", "prefix"],
                 )
 
-    described = "doc long, size long, digest long, digest2 long, matches long, prefix binary"
+    described = "doc long, size long, digest long, digest2 long, prefix binary"
     sets = space.save(docs.mapInArrow(describe, described), "sets")
 
     def meet(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Links from documents to the smallest one with the same shingle, and the rows of the smallest."""
+        """Links from documents to the smallest one with the same key, and the rows of the smallest."""
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
         new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
@@ -180,8 +205,7 @@ def join_similar(
             }
         )
 
-    shortest = F.expr("substring(prefix, 1, length(prefix) - 8 * (matches - 1))")
-    packed = sets.where("size > 0").select("doc", shortest.alias("prefix")).mapInArrow(
+    packed = sets.where("size > 0").select("doc", "prefix").mapInArrow(
         send, "part int, key binary, doc binary, a binary, b binary"
     )
     near = connected_components(packed.groupBy("part").applyInArrow(gather, "a long, b long"), space)
@@ -189,7 +213,8 @@ def join_similar(
     # Entries: one document for each distinct set; only neighbourhoods with two of them are compared.
     entries = sets.where("size > 0").groupBy("digest", "digest2", "size").agg(F.min("doc").alias("entry"))
     entries = space.save(entries, "entries")
-    def place(near: DataFrame, name: str) -> tuple[DataFrame, int]:
+
+    def place(near: DataFrame) -> tuple[DataFrame, int]:
         """The cells where each entry meets others of its neighbourhood, and the number of groups to deal them into."""
         # Similar sets are about equally large: each is compared in its own band of sizes and in the next one.
         band = F.floor(F.log("size") / (np.log(100 / percent) * (1 + 1e-9) or 1.0))
@@ -208,7 +233,7 @@ def join_similar(
         blocks = F.ceil(F.greatest(F.col("total") / CELL, F.col("n") / CELL_SETS)).cast("int")
         cell = F.struct("near", "lower", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
         placed = placed.join(sums, "near").groupBy(F.col("id").alias("doc")).agg(F.collect_list(cell).alias("cells"))
-        return space.save(placed, name), 1 + (sums.agg(F.sum("total")).first()[0] or 0) // GROUP
+        return space.save(placed, "placed"), 1 + (sums.agg(F.sum("total")).first()[0] or 0) // GROUP
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,8 +248,8 @@ def join_similar(
 
     def verify(table: pa.Table) -> pa.Table:
         doc, cell, block = (np.asarray(table.column(c)) for c in ("doc", "cell", "block"))
-        split, matches = np.asarray(table.column("split")), np.asarray(table.column("matches"))
-        shingles, lower = table.column("shingles"), np.asarray(table.column("lower"))
+        split, lower = np.asarray(table.column("split")), np.asarray(table.column("lower"))
+        shingles = table.column("shingles")
         order = np.lexsort((doc, cell))
         edges = np.flatnonzero(np.concatenate([[True], cell[order][1:] != cell[order][:-1], [True]]))
         found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -233,12 +258,8 @@ def join_similar(
             if high - low < 2:
                 continue
             sets = [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in at]
-            both, size, asked = _intersections(sets), np.array([len(s) for s in sets]), matches[at]
-            union = size[:, None] + size[None, :] - both
-            # With ``matches``, sets are prefixes that must share so many shingles; without, they are whole.
-            linked = np.where(
-                asked[:, None] > 0, both >= np.minimum(asked[:, None], asked[None, :]), 100 * both >= percent * union
-            )
+            both, size = _intersections(sets), np.array([len(s) for s in sets])
+            linked = 100 * both >= percent * (size[:, None] + size[None, :] - both)
             if split[at[0]]:
                 linked &= block[at][:, None] != block[at][None, :]
             linked &= ~(lower[at][:, None] & lower[at][None, :])
@@ -250,21 +271,17 @@ def join_similar(
         return pa.table({"a": np.concatenate([none, *(f[0] for f in found)]), "b": np.concatenate([none, *(f[1] for f in found)])})
 
     def links(rows: DataFrame, groups: int) -> DataFrame:
-        cells = rows.select("doc", "matches", "shingles", F.inline("cells"))
+        cells = rows.select("doc", "shingles", F.inline("cells"))
         cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            "doc", "block", "lower", "matches", "shingles",
+            "doc", "block", "lower", "shingles",
             (F.col("block") != F.col("other")).alias("split"),
             F.xxhash64("near", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
         )
         return cells.withColumn("group", F.pmod("cell", F.lit(groups))).groupBy("group").applyInArrow(verify, "a long, b long")
 
-    # First only prefixes meet; whole sets then travel within the smaller neighbourhoods that this leaves.
-    placed, groups = place(near, "meeting")
-    prefixes = sets.select("doc", "matches", F.col("prefix").alias("shingles")).join(placed, "doc")
-    near = connected_components(space.save(links(prefixes, groups), "candidates"), space)
-    placed, groups = place(near, "placed")
+    placed, groups = place(near)
     kind = f"doc long, cells {placed.schema['cells'].dataType.simpleString()}, shingles binary"
-    whole = docs.join(placed, "doc").select("doc", "text", "cells").mapInArrow(load, kind).withColumn("matches", F.lit(0).cast("long"))
+    whole = docs.join(placed, "doc").select("doc", "text", "cells").mapInArrow(load, kind)
     joined = connected_components(space.save(links(whole, groups), "links"), space)
     entries = entries.join(joined.withColumnRenamed("id", "entry"), "entry", "left")
     keys = ["digest", "digest2", "size"]
