@@ -42,6 +42,7 @@ BAND = 1.5
 CELL = 1_500_000
 CELL_SETS = 700
 GROUP = 2_000_000
+FILTER_SLOTS = 1 << 25
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +124,21 @@ def prefixes(
     return text[first], mix(sums[first] ^ mix(name.astype(np.uint64)))
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``doc`` isn't among those wanted, before their texts are shuffled.
+
+    Looks ids up in a bitmap of ``FILTER_SLOTS`` bits (4 MB), whatever the input; the
+    fuller it is, the more other rows stay. No wanted row is lost.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(FILTER_SLOTS))
+    bits = wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(position div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = F.expr("cast(pow(2, position % 8) as int)").bitwiseAND(byte) != 0
+    placed = docs.withColumns({"bucket": F.bitmap_bucket_number(slot), "position": F.bitmap_bit_position(slot)})
+    return placed.join(F.broadcast(bits), "bucket").where(found).select(docs.columns)
+
+
 def join_similar(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -281,7 +297,7 @@ def join_similar(
 
     placed, groups = place(near)
     kind = f"doc long, cells {placed.schema['cells'].dataType.simpleString()}, shingles binary"
-    whole = docs.join(placed, "doc").select("doc", "text", "cells").mapInArrow(load, kind)
+    whole = likely_among(docs, placed).join(placed, "doc").select("doc", "text", "cells").mapInArrow(load, kind)
     joined = connected_components(space.save(links(whole, groups), "links"), space)
     entries = entries.join(joined.withColumnRenamed("id", "entry"), "entry", "left")
     keys = ["digest", "digest2", "size"]
