@@ -23,6 +23,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from auditspark.llm.workspace import extended
@@ -168,8 +169,10 @@ def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "ids", out_col:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
             for rows in _slices(batch, 256):
-                ids = rows.column(rows.schema.get_field_index(ids_col)).to_pylist()
-                texts = library.decode([x or [] for x in ids], num_threads=1)
+                column = rows.column(rows.schema.get_field_index(ids_col))
+                ids = column.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(pc.list_value_length(column).fill_null(0)).tolist()
+                texts = library.decode([ids[i:j] for i, j in zip([0, *ends], ends)], num_threads=1)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
