@@ -28,9 +28,9 @@ def link_labels(linked: np.ndarray) -> np.ndarray:
 def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     """(id, component) for every end of an edge (a, b); the component is its smallest id.
 
-    Alternates two steps until all edges lead to the smallest node of their
-    component: every node's larger neighbours move to its smallest neighbour,
-    then its smaller ones do. Each round writes its edges and reads them back.
+    Alternates two steps until every node leads to the smallest one of its
+    component and to no other: every node's larger neighbours move to its smallest
+    neighbour, then its smaller ones do. Each round writes its edges and reads them back.
     """
     name = f"edges-{id(edges)}"
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -45,9 +45,8 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
         turn += 1
         edges = space.save(after, f"{name}-{turn}")
         space.drop(f"{name}-{turn - 1}")
-        if edges.select("b").distinct().join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
-            break
-    roots = edges.select("b").distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-        roots.select(F.col("b").alias("id"), F.col("b").alias("component"))
-    )
+        roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+        found = edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+        # A node that still leads to two others, or to one that leads on, is listed twice.
+        if found.groupBy("id").count().where("count > 1").isEmpty():
+            return found
