@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditspark.llm.repeats import Runs, apply_to_texts, cut_runs, parts_for, repeated_runs, run_arrays, with_runs
+from auditspark.llm.repeats import Runs, apply_to_texts, cut_runs, parts_for, repeated_runs, run_windows, with_runs
 from auditspark.llm.words import TextBlock, mix, prefix_hashes, span_hashes
 from auditspark.llm.workspace import Workspace
 
@@ -118,10 +118,7 @@ def remove_repeated_passages(
 
     def single_windows(block: TextBlock, rows: pa.RecordBatch) -> Runs:
         words, text = _word_hashes(block)
-        of, runs = run_arrays(rows)
-        length = runs["length"].astype(np.int64)
-        doc = np.repeat(of, length)
-        start = np.repeat(runs["start"], length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+        doc, start = run_windows(rows)
         begin = start + _first_words(text, len(block))[doc]
         key = span_hashes(prefix_hashes(words), begin, begin + width)
         return Runs(key, key, doc, start, np.ones(len(key), np.int32))

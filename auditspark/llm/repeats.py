@@ -44,8 +44,8 @@ class Runs:
 
 KINDS = {"key": np.uint64, "whole": np.uint64, "doc": np.int64, "start": np.uint32, "length": np.uint16}
 PACKED = "part int, settled boolean, " + ", ".join(f"{name} binary" for name in KINDS)
-# The key is given for runs to compare only.
-FOUND = "doc long, start long, length int, key long, settled boolean"
+# The key and how many variants it has are given for runs to compare only.
+FOUND = "doc long, start long, length int, key long, variants int, settled boolean"
 
 
 def join_runs(runs: list[Runs]) -> Runs:
@@ -71,6 +71,15 @@ def cut_runs(markers: np.ndarray, text: np.ndarray, last: np.ndarray | None = No
     return start, np.minimum(LONGEST_RUN, np.repeat(first + length, pieces) - start)
 
 
+def join_windows(runs: Runs) -> Runs:
+    """Single windows as runs of neighbours."""
+    r = runs[np.lexsort((runs.start, runs.doc))]
+    first, length = cut_runs(r.start.astype(np.int64) - np.arange(len(r.start)), r.doc)
+    r = r[first]
+    r.length = length
+    return r
+
+
 def settle(runs: Runs, inside: bool) -> np.ndarray:
     """Which runs repeat an equal one of a smaller document, or ``inside`` one document an earlier one."""
     n = len(runs.key)
@@ -101,7 +110,8 @@ def repeated_runs(
     """Runs that repeat earlier ones (``settled``), and runs to compare in detail.
 
     With ``single``, every run is one window and its key is the hash of its
-    content, so neither the length nor a second hash has to travel.
+    content, so neither the length nor a second hash has to travel. Windows
+    settled inside a task leave it as runs of neighbours.
 
     ``docs`` has id and text first; ``find`` gets a block of texts and their
     rows and returns runs whose ``doc`` is the text's number in the block.
@@ -112,9 +122,10 @@ def repeated_runs(
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         rows = [(p, order[cuts[p] : cuts[p + 1]]) for p in range(parts) if cuts[p] < cuts[p + 1]]
+        unsent = ("whole",) if settled else ("whole", "length")
         columns = [
             pa.array(
-                [b"" if single and name in ("whole", "length") else getattr(runs, name)[at].astype(kind).tobytes() for _, at in rows],
+                [b"" if single and name in unsent else getattr(runs, name)[at].astype(kind).tobytes() for _, at in rows],
                 pa.binary(),
             )
             for name, kind in KINDS.items()
@@ -130,7 +141,7 @@ def repeated_runs(
         def flush() -> Iterator[pa.RecordBatch]:
             runs = join_runs(waiting)
             repeats = settle(runs, inside)
-            yield from pack(runs[repeats], True)
+            yield from pack(join_windows(runs[repeats]) if single else runs[repeats], True)
             yield from pack(runs[~repeats], False)
 
         for batch in batches:
@@ -157,7 +168,9 @@ def repeated_runs(
                 name: np.frombuffer(b"".join(columns[name][i] for i in rows), kind) for name, kind in KINDS.items()
             }
             if single:
-                found |= {"whole": found["key"], "length": np.ones(len(found["key"]), np.uint16)}
+                found["whole"] = found["key"]
+                if not settled:
+                    found["length"] = np.ones(len(found["key"]), np.uint16)
             return Runs(**found)
 
         done, runs = unpack(True), unpack(False)
@@ -170,6 +183,7 @@ def repeated_runs(
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(key)) - 1
         varied = np.repeat(whole[first] != whole[last], last - first + 1) if len(key) else np.zeros(0, bool)
+        variants = np.repeat(last - first + 1, last - first + 1)[varied] if len(key) else np.zeros(0, np.int64)
         left = left[varied]
         out = join_runs([done, runs[repeats], left])
         settled = np.arange(len(out.key)) < len(out.key) - len(left.key)
@@ -179,6 +193,7 @@ def repeated_runs(
                 "start": out.start.astype(np.int64),
                 "length": out.length.astype(np.int32),
                 "key": np.where(settled, np.uint64(0), out.key).view(np.int64),
+                "variants": np.concatenate([np.zeros(len(out.key) - len(variants), np.int64), variants]).astype(np.int32),
                 "settled": settled,
             }
         )
@@ -202,6 +217,14 @@ def run_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]
     }
 
 
+def run_windows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the place of every single window in a ``runs`` column."""
+    of, runs = run_arrays(rows)
+    length = runs["length"].astype(np.int64)
+    first = np.repeat(runs["start"] - np.cumsum(length) + length, length)
+    return np.repeat(of, length), first + np.arange(len(first))
+
+
 def apply_to_texts(
     docs: DataFrame, cut: Callable[[TextBlock, np.ndarray, dict[str, np.ndarray]], dict[str, list]], id_col: str, out: str
 ) -> DataFrame:

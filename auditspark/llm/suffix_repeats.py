@@ -5,7 +5,10 @@ in a window, so equal windows meet in one part. Runs that are equal as a whole
 are settled there. Of the others, one snippet per variant goes to a suffix
 array: its common-prefix intervals are scanned with a stack, and each interval
 whose members differ in the byte before them is a maximal repeat, given with all
-its occurrences. All but the first of these are removed.
+its occurrences. All but the first of these are removed. A short string that
+stands in many surroundings would fill one suffix array with its variants; beyond
+``MOST_VARIANTS`` of them, each window is looked up by its own hash instead, which
+finds the same repeats and spreads over all tasks.
 
 Defined results: null and empty texts have no bytes; matches never cross
 documents; what remains may cut a character in two, so it is binary; an empty
@@ -22,11 +25,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditspark.llm.repeats import Runs, apply_to_texts, cut_runs, parts_for, repeated_runs, run_arrays, with_runs
+from auditspark.llm.repeats import (
+    Runs,
+    apply_to_texts,
+    cut_runs,
+    parts_for,
+    repeated_runs,
+    run_arrays,
+    run_windows,
+    with_runs,
+)
 from auditspark.llm.words import TextBlock, span_hashes, text_blocks
 from auditspark.llm.workspace import Workspace
 
 SEED_BYTES = 20
+MOST_VARIANTS = 5000
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -130,6 +143,12 @@ def remove_repeated_strings(
             length,
         )
 
+    def single_windows(block: TextBlock, rows: pa.RecordBatch) -> Runs:
+        doc, start = run_windows(rows)
+        begin = block.offsets[doc] + start
+        key = span_hashes(block.byte_hashes(), begin, begin + width)
+        return Runs(key, key, doc, start, np.ones(len(key), np.int32))
+
     def snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
@@ -195,9 +214,13 @@ def remove_repeated_strings(
         return out | {"removed": pa.array(out["removed"], SPANS)}
 
     found = space.save(repeated_runs(docs, seeds, parts, inside=True), "runs")
-    varied = with_runs(docs, found.where(~F.col("settled")), id_col, ("start", "length", "key"))
+    few = F.col("variants") <= MOST_VARIANTS
+    varied = with_runs(docs, found.where(~F.col("settled") & few), id_col, ("start", "length", "key"))
     sent = varied.mapInArrow(snippets, "part int, doc long, start long, piece binary")
     maximal = space.save(sent.groupBy("part").applyInArrow(compare, "doc long, start long, length int"), "repeats")
-    repeats = found.where("settled").select("doc", "start", "length").unionByName(maximal)
+    crowded = with_runs(docs, found.where(~F.col("settled") & ~few), id_col, ("start", "length"))
+    single = repeated_runs(crowded, single_windows, parts * 16, inside=True, single=True).where("settled")
+    single = space.save(single.select("doc", "start", "length"), "windows")
+    repeats = found.where("settled").select("doc", "start", "length").unionByName(maximal).unionByName(single)
     judged = with_runs(docs, repeats, id_col, ("start", "length"), "left")
     return apply_to_texts(judged, cut, id_col, "n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

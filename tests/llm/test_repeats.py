@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
 import pytest
 
-from auditspark.llm import jaccard_join
+from auditspark.llm import jaccard_join, suffix_repeats
 from auditspark.llm.jaccard_join import join_similar
 from auditspark.llm.passage_dedup import remove_repeated_passages
 from auditspark.llm.suffix_repeats import maximal_repeats, remove_repeated_strings
@@ -37,9 +38,9 @@ def test_passages(odd_docs):
     assert any(removed for _, removed, _ in expected.values())
 
 
-def test_strings(odd_docs):
+def check_strings(docs):
     seen, expected = set(), {}
-    for i, text in sorted(texts_of(odd_docs).items()):
+    for i, text in sorted(texts_of(docs).items()):
         gone = bytearray(len(text))
         for k in range(len(text) - 99):
             if text[k : k + 100] in seen:
@@ -47,8 +48,27 @@ def test_strings(odd_docs):
             seen.add(text[k : k + 100])
         runs = [m.span() for m in re.finditer(b"\1+", bytes(gone))]
         expected[i] = (len(text), runs, bytes(c for c, g in zip(text, gone) if not g))
-    found = {i: (n, [tuple(r) for r in runs], bytes(kept)) for i, (n, runs, kept) in by_id(remove_repeated_strings(odd_docs)).items()}
+    found = {i: (n, [tuple(r) for r in runs], bytes(kept)) for i, (n, runs, kept) in by_id(remove_repeated_strings(docs)).items()}
     assert found == expected
+    assert any(runs for _, runs, _ in expected.values())
+
+
+def test_strings(odd_docs):
+    check_strings(odd_docs)
+
+
+def test_short_line_in_many_surroundings(spark, monkeypatch):
+    def small_only(text, least, depth):
+        assert len(text) < 5000
+        return maximal_repeats(text, least, depth)
+
+    monkeypatch.setattr(suffix_repeats, "MOST_VARIANTS", 20, raising=False)
+    monkeypatch.setattr(suffix_repeats, "maximal_repeats", small_only)
+    # Made-up texts: one line of 60 letters after one of 100 beginnings, and before an end of its own.
+    rng = random.Random(4)
+    line, *begin = ("".join(rng.choices("abcdefgh", k=k)) for k in [60] + [90] * 100)
+    texts = [(i, begin[i % 100] + line + "".join(rng.choices("abcdefgh", k=90))) for i in range(300)]
+    check_strings(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
 
 
 def test_maximal_repeats_list_all_places():
