@@ -247,9 +247,11 @@ def join_similar(
         )
         sums = sums.where("n > 1 and not all_lower").select("near", "total", "n")
         blocks = F.ceil(F.greatest(F.col("total") / CELL, F.col("n") / CELL_SETS)).cast("int")
+        # Each set travels once for every block of its neighbourhood.
+        sent = sums.agg(F.sum(F.col("total") * blocks)).first()[0]
         cell = F.struct("near", "lower", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
         placed = placed.join(sums, "near").groupBy(F.col("id").alias("doc")).agg(F.collect_list(cell).alias("cells"))
-        return space.save(placed, "placed"), 1 + (sums.agg(F.sum("total")).first()[0] or 0) // GROUP
+        return space.save(placed, "placed"), 1 + (sent or 0) // GROUP
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

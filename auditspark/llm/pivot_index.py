@@ -95,7 +95,8 @@ def link_near_vectors(
         .withColumn("cell", F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
         .join(distinct.select("entry", "copies", "vector"), "entry")
     )
-    groups = 1 + (distinct.count() * len(list(combinations(range(NEAREST), SHARED)))) // GROUP
+    # Each entry travels once for every block of its list.
+    groups = 1 + (sizes.agg(F.sum(F.col("n") * blocks)).first()[0] or 0) // GROUP
 
     def verify(table: pa.Table) -> pa.Table:
         unit, entry = _unit(table.column("vector")), np.asarray(table.column("entry"))
