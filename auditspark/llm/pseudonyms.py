@@ -28,8 +28,21 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9
 TOKEN = r"(?<![\p{L}\p{N}])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{32,}(?![\p{L}\p{N}])"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
-CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d]|\.\d)"
+# Usual groupings of a card number; one in fours may have up to three digits more.
+FOURS = r"\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3})"
+CARD_SHAPE = rf"(?:\d{{13,19}}|{FOURS}|\d{{4}}(?: \d{{6}} \d{{4,5}}|-\d{{6}}-\d{{4,5}}))(?!\d)"
+LONG_SHAPE = rf"{FOURS}[ -]\d{{1,3}}(?!\d)"
+# Numbers of country code 1 have ten more digits; others end where a card number starts, at the latest.
+PHONE = (
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    rf"|\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2}}(?:(?![ .-]{CARD_SHAPE})[ .-]?\d{{2,4}})?(?!\d)"
+    r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+)
+# An unbroken number, or all numbers in a row that may hold a grouped one; values of other kinds end the row.
+CARD = (
+    r"(?<![\d.])(?:\d{13,19}(?!\d|\.\d)"
+    rf"|\d(?:\d|[ -](?!\d{{13}}|{EMAIL}|{TOKEN}|{IPV4}|{DATE})\d){{12,}}(?!\d|\.\d))"
+)
 ANY = "|".join((EMAIL, TOKEN, IPV4, DATE, PHONE, CARD))
 
 
@@ -90,6 +103,47 @@ def check_digit(digits: Column) -> Column:
     return F.pmod(10 - F.aggregate(places, F.lit(0), add) % 10, F.lit(10)).cast("string")
 
 
+def card_pseudonym(value: Column, key: str) -> Column:
+    """Another valid card number with the separators of ``value``."""
+    digits = F.regexp_replace(value, r"\D", "")
+    hidden = permute_characters(digits.substr(F.lit(1), F.length(digits) - 1), f"{key} card")
+    card = F.concat(hidden, check_digit(hidden))
+    return F.aggregate(
+        F.split(value, ""),
+        F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
+        lambda s, c: F.when(
+            c.rlike(r"^\d$"),
+            F.struct(F.concat(s["out"], card.substr(s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")),
+        ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))),
+        lambda s: s["out"],
+    )
+
+
+def is_card(value: Column) -> Column:
+    """Whether a number has the length and the check digit of a card number."""
+    digits = F.regexp_replace(value, r"\D", "")
+    last = digits.substr(F.length(digits), F.lit(1))
+    return F.length(digits).between(13, 19) & (last == check_digit(digits.substr(F.lit(1), F.length(digits) - 1)))
+
+
+def hide_cards(numbers: Column, key: str) -> Column:
+    """Numbers in a row with the card numbers among them replaced (``text``), and how many those are (``n``).
+
+    Every place where a usual grouping fits is tried by its check digit, so numbers
+    beside a card don't hide it. If none is valid, all digits together may be one.
+    """
+    shaped = [F.regexp_extract_all(numbers, F.lit(rf"(?<!\d)(?=({shape}))"), F.lit(1)) for shape in (CARD_SHAPE, LONG_SHAPE)]
+    cards = F.filter(F.array_distinct(F.concat(*shaped, F.array(numbers))), is_card)
+
+    def hide(done: Column, card: Column) -> Column:
+        left = F.length(F.replace(done["text"], card, F.lit("")))
+        times = ((F.length(done["text"]) - left) / F.length(card)).cast("int")
+        new = F.when(times > 0, F.replace(done["text"], card, card_pseudonym(card, key))).otherwise(done["text"])
+        return F.struct(new.alias("text"), (done["n"] + times).alias("n"))
+
+    return F.aggregate(cards, F.struct(numbers.alias("text"), F.lit(0).alias("n")), hide)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; the value itself where it isn't valid."""
     octets = F.split(value, r"\.")
@@ -101,20 +155,6 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), start)
     date = F.date_format(F.date_add(start, permute_number(day, *DAYS, f"{key} date").cast("int")), "yyyy-MM-dd")
 
-    digits = F.regexp_replace(value, r"\D", "")
-    body = digits.substr(F.lit(1), F.length(digits) - 1)
-    hidden = permute_characters(body, f"{key} card")
-    card = F.concat(hidden, check_digit(hidden))
-    # Put the new digits back between the old separators.
-    spread = F.aggregate(
-        F.split(value, ""),
-        F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
-        lambda s, c: F.when(
-            c.rlike(r"^\d$"),
-            F.struct(F.concat(s["out"], card.substr(s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")),
-        ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))),
-        lambda s: s["out"],
-    )
     at = F.instr(value, "@")
     email = F.concat(permute_characters(value.substr(F.lit(1), at - 1), f"{key} email"), value.substr(at, F.length(value)))
     return (
@@ -123,8 +163,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(date, value))
         .when(value.rlike(r"^[+(]"), permute_characters(value, f"{key} phone"))
         .when(value.rlike("[A-Za-z]"), permute_characters(value, f"{key} token"))
-        .when(digits.substr(F.length(digits), F.lit(1)) == check_digit(body), spread)
-        .otherwise(value)
+        .otherwise(hide_cards(value, key)["text"])
     )
 
 
@@ -140,5 +179,12 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     out = docs.withColumn(text_col, F.when(has, joined).otherwise(text))
     if count_col is None:
         return out
-    changed = F.size(F.filter(F.arrays_zip(found.alias("old"), new.alias("new")), lambda p: p["old"] != p["new"]))
+
+    def count(old: Column, new: Column) -> Column:
+        # Numbers in a row can hold several cards.
+        row = old.rlike(r"^[\d -]+$") & ~old.rlike(f"^(?:{DATE})$")
+        return F.when(old == new, 0).when(row, hide_cards(old, key)["n"]).otherwise(1)
+
+    counts = F.zip_with(found, new, count)
+    changed = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
     return docs.withColumns({count_col: F.when(has, changed).otherwise(0), text_col: F.when(has, joined).otherwise(text)})

@@ -49,6 +49,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert days.agg(F.countDistinct("p"), F.min("p"), F.max("p")).first()[:] == (73049, 0, 73048)
 
 
+def test_values_beside_other_numbers(spark):
+    # Made-up values; the card numbers are common test numbers.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
+    phone = "+1 (017) 555-7713"
+    beside = ["{}", "{} 123", "7 {}", "{} 12/27", "2024 {}", "{} 2024-02-29", "{} 12.50", "12 {} 123", phone + " {}", "+44 20 7946 0958 {}"]
+    rows = [(i * 100 + k, form.format(card)) for i, card in enumerate(cards) for k, form in enumerate(beside)]
+    rows += [(900, phone), (901, f"{phone} 12"), (902, f"{cards[1]} {cards[3]}")]
+    found = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key", count_col="n").collect()}
+    for i, card in enumerate(cards):
+        hidden = found[i * 100].text
+        assert hidden != card and len(hidden) == len(card)
+        for k in range(len(beside)):
+            assert hidden in found[i * 100 + k].text, (beside[k].format(card), found[i * 100 + k].text)
+            assert found[i * 100 + k].n == 1 + (k in (5, 8, 9))
+    assert found[901].text == f"{found[900].text} 12"
+    assert found[902].text == f"{found[100].text} {found[300].text}" and found[902].n == 2
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
