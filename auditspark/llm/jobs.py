@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditspark.llm.ball_tree_search import rank_texts
 from auditspark.llm.host_quality import quality_verdicts
 from auditspark.llm.jaccard_join import join_similar
 from auditspark.llm.mixing import mix_sources
@@ -15,10 +16,15 @@ from auditspark.llm.pivot_index import link_near_vectors
 from auditspark.llm.pseudonyms import pseudonymise
 from auditspark.llm.sentencepiece_codec import decode_ids, encode_texts
 from auditspark.llm.suffix_repeats import remove_repeated_strings
+from auditspark.llm.token_store import read_tokens, write_tokens
 from auditspark.llm.toxicity import fit_toxicity, score_texts
 from auditspark.llm.url_filter import filter_urls, host_reputation, page_outcomes
+from auditspark.llm.workspace import Workspace
 from auditspark.sources.tables import read_table
 
+# The id after each document's tokens in the token files.
+DOCUMENT_END = 1
+
 # For trial runs; a real run passes a secret of its own to ``pseudonymise``.
 PSEUDONYM_KEY = "auditspark"
 
@@ -37,6 +43,12 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def word_vocabulary(path: str | None = None) -> str:
+    """A tokenizers vocabulary file, by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return the length and digests of ids and decoded text."""
     model = piece_model()
@@ -111,3 +123,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to files with direct access, and read them back as lengths and checksums."""
+    docs = read_table(spark, data_dir, "documents")
+    files = write_tokens(docs, word_vocabulary(), DOCUMENT_END, Workspace(spark, "token-store"))
+    return read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, rare terms counting more."""
+    return rank_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
