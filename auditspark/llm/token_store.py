@@ -23,6 +23,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -40,7 +41,7 @@ MAGIC = b"TOKENS01"
 RANKED = 512
 FILE_TOKENS = 4_000_000
 SLICE_BYTES = 4 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 WORDS_AT_ONCE = 2000
 
@@ -130,13 +131,17 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(vocabulary)
-        if self.library.encode("a b", add_special_tokens=False).ids != [
-            i for word in "ab" for i in self.library.encode(word, add_special_tokens=False).ids
-        ]:
+        if self._ids("a b") != self._ids("a") + self._ids("b"):
             raise ValueError("the vocabulary has tokens for white space; texts can't be cut there")
+        # Where case or a full stop after a word makes no difference, there are far fewer distinct words.
+        self.lower = self._ids("aBc") == self._ids("abc")
+        self.apart = all(self._ids(f"ab{sign}") == self._ids("ab") + self._ids(sign) for sign in ".,")
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
+
     def learn(self, words: list[str]) -> dict[str, bytes]:
         """Encode words many at a time, and tell by its place which word each token is of."""
         found = {}
@@ -152,7 +157,14 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids and the end id, as packed 32-bit integers."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if self.lower:
+            # Case does count in special tokens, and where a capital and an accent would join.
+            texts = pc.if_else(pc.match_substring_regex(texts, r"<\||[A-Z]\pM"), texts, pc.ascii_lower(texts))
+        if self.apart:
+            for sign in ".,":
+                texts = pc.replace_substring_regex(texts, f"([a-z])\\{sign}", f"\\1 {sign}")
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = self.learn([word for word in distinct if word not in self.known])
@@ -165,6 +177,12 @@ class WordEncoder:
         return [b"".join([parts[k] for k in order[i:j]]) + self.end for i, j in zip([0, *ends], ends)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that they share known words."""
+    return WordEncoder(vocabulary, end_id)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     """A file system and a path in it; ``file:/x`` is written ``file:///x`` there."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
@@ -192,7 +210,7 @@ def write_tokens(
     folder = f"{space.root}/tokens"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(vocabulary, end_id), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(vocabulary, end_id), TaskContext.get().partitionId()
         system, base = _open(folder)
         system.create_dir(base, recursive=True)
         number, waiting, doc_ids, ids = 0, 0, [], []
