@@ -24,7 +24,11 @@ FIRST_DAY = "1900-01-01"
 # The days of 1900 to 2099: 73,049 = 17 * 4297.
 DAYS = (17, 4297)
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Repeated groups are possessive: the regex engine keeps no stack for them, however often they repeat.
+EMAIL = (
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@"
+    r"(?:[A-Za-z0-9-]++\.(?=[A-Za-z]{2}|[A-Za-z0-9-]++\.))++[A-Za-z]{2,}"
+)
 TOKEN = r"(?<![\p{L}\p{N}])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{32,}(?![\p{L}\p{N}])"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
@@ -38,10 +42,10 @@ PHONE = (
     rf"|\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2}}(?:(?![ .-]{CARD_SHAPE})[ .-]?\d{{2,4}})?(?!\d)"
     r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
 )
-# An unbroken number, or all numbers in a row that may hold a grouped one; values of other kinds end the row.
+# An unbroken number, or all whole numbers in a row that may hold a grouped one; values of other kinds end the row.
 CARD = (
     r"(?<![\d.])(?:\d{13,19}(?!\d|\.\d)"
-    rf"|\d(?:\d|[ -](?!\d{{13}}|{EMAIL}|{TOKEN}|{IPV4}|{DATE})\d){{12,}}(?!\d|\.\d))"
+    rf"|(?=\d(?:[ -]?\d){{12}})\d++(?!\.\d)(?:[ -](?!\d{{13}}|{EMAIL}|{TOKEN}|{IPV4}|{DATE})\d++(?!\.\d))*+)"
 )
 ANY = "|".join((EMAIL, TOKEN, IPV4, DATE, PHONE, CARD))
 

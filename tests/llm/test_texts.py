@@ -104,3 +104,14 @@ def test_pipeline_keeps_columns(spark):
 def test_empty_tables(no_docs):
     model = piece_model()
     assert encode_texts(no_docs, model).count() == pseudonymise(no_docs, "key").count() == mix_sources(no_docs).count() == 0
+
+
+def test_pseudonyms_read_very_long_rows(spark):
+    # Made-up texts on which a pattern that keeps a stack for each repeat would fail.
+    card = "4736 9625 7309 9581 "
+    texts = ["7 " * 100_000, "9" * 100_000, "12-" * 50_000 + "1.5", "x@" + "a." * 50_000 + "com", card * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pseudonymise(docs, "key", count_col="n").collect()}
+    assert [found[i].n for i in range(5)] == [0, 0, 0, 1, 200]
+    assert all(found[i].text == texts[i] for i in range(3)) and card not in found[4].text
+    assert all(len(found[i].text) == len(text) for i, text in enumerate(texts))
