@@ -166,6 +166,21 @@ RULE_ACTIONS = {
     },
 }
 
+# Known attack sequences, in order: (eventName, whether the call fails, or None for either, times).
+ATTACK_SEQUENCES = {
+    "credential_stuffing": (("GetUser", True, 15), ("GetUser", False, 5)),
+    "data_exfiltration": (("ListBuckets", None, 1), ("GetBucketLocation", None, 1), ("ListObjects", None, 1),
+                          ("GetObject", None, 7)),
+    "crypto_mining": (("RunInstances", None, 10),),
+    "persistence": (("CreateUser", None, 1), ("CreateAccessKey", None, 1), ("AttachUserPolicy", None, 1),
+                    ("PutUserPolicy", None, 1), ("CreatePolicy", None, 1), ("AttachUserPolicy", None, 1)),
+    "evasion": (("DescribeTrails", None, 1), ("StopLogging", None, 1), ("DeleteTrail", None, 1)),
+}
+
+# Actions that switch an account's audit logging off and on.
+LOGGING_OFF = ("StopLogging", "DeleteTrail")
+LOGGING_ON = ("StartLogging", "CreateTrail")
+
 # Default suspicious source IPs of the geographic rule, used when no watch
 # list table is given.
 DEFAULT_SUSPICIOUS_IPS = ("185.220.101.4", "45.155.205.233", "91.219.236.197")
