@@ -30,6 +30,11 @@ def request_parameter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return arc.request_parameter_pairs(read_table(spark, data_dir, "log_batches"))
 
 
+def quarantine_refetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day, the damaged files with their accounts and regions, for fetching them again."""
+    return arc.refetch_report(read_table(spark, data_dir, "log_batches"))
+
+
 _READABLE = """
 b AS (SELECT file_key, delivered_at, body FROM log_batches
   WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.Records') = 'ARRAY' END, false)),
@@ -64,3 +69,13 @@ SELECT file_key, eventID, param_key,
     ELSE CAST(json_extract(rp, '$."' || param_key || '"') AS VARCHAR) END AS param_value
 FROM k
 """
+
+QUARANTINE_REFETCH_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT CAST(make_timestamp(epoch_us(delivered_at)) AS DATE) AS delivery_day, file_key
+  FROM ({QUARANTINED_FILES_SQL}))
+SELECT delivery_day, count(*) AS files,
+  coalesce(list_sort(list(DISTINCT split_part(file_key, '/', 2)) FILTER (WHERE split_part(file_key, '/', 2) != '')), []) AS accounts,
+  coalesce(list_sort(list(DISTINCT split_part(file_key, '/', 4)) FILTER (WHERE split_part(file_key, '/', 4) != '')), []) AS regions,
+  list_sort(list(file_key)) AS file_keys
+FROM d GROUP BY 1
+"""

@@ -1,16 +1,24 @@
 """Raw log archive: delivered files whose body is ``{"Records": [...]}``.
 
-Each body is parsed once with an explicit nested schema (``from_json``,
-permissive). A body that is not valid JSON, or has no array-valued
-``Records`` field, yields a null record array: the file gives no records and
-is quarantined so it can be fetched again. Values are kept as the record's
-text: no trimming, case change or time parsing happens here. Request
-parameters are read as ``map<string,string>``: string values as they are,
-nested objects and numbers as their compact JSON text in original key order.
+Each body is parsed once with an explicit nested schema (``from_json``). The
+parser itself stops after the first value, so a body is read as the first entry
+of an array that ends with the body's length: text after the body breaks that
+array. A body that is not valid JSON, or has no array-valued ``Records`` field,
+yields a null record array: the file gives no records and is quarantined so it
+can be fetched again. Only bodies with entries that aren't objects are parsed
+again, entry by entry, so that an odd entry costs no other.
+
+Values are kept as the record's text: no trimming, case change or time parsing
+happens here. The parser would rewrite fractions (``1.50`` as ``1.5``), so in
+bodies that hold some, numbers are read as marked strings and unmarked again.
+Request parameters are read as ``map<string,string>``: string values as they
+are, nested objects and numbers as their compact JSON text in original key order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +36,18 @@ RECORD_SCHEMA = (
     ">"
 )
 
-# Records are first kept as text, so one that isn't an object costs no other.
-BATCH_SCHEMA = "struct<Records:array<string>>"
+# The body as the first of two entries; the second one holds the body's length.
+BATCH_SCHEMA = "array<struct<Records:array<%s>,_length:string>>"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Two characters that Unicode reserves for such use inside a program.
+MARK = "\ufdd0\ufdd1"
+FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
+# From the end of the number before: all that isn't a number, strings whole, then a number that is no key.
+NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*:)"
+)
 
 # Flat event columns produced from a record, in output order, with the
 # record field each comes from.
@@ -55,15 +73,35 @@ FLAT_FIELDS = (
 FLAT_COLUMNS = ("file_key", *[d for d, _ in FLAT_FIELDS], "requestParametersinstanceType")
 
 
+def as_written(value: Column | str) -> Column:
+    """A parsed text value with the numbers in it as the body has them."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(v.contains(MARK), F.regexp_replace(v, f'"?{MARK}([0-9.eE+-]+)"?', "$1")).otherwise(v)
+
+
 def records_array(body: Column | str = "body") -> Column:
     """The body's Records as an array of record structs; null when the body is unreadable.
 
     Entries that aren't objects are left out.
     """
     b = F.col(body) if isinstance(body, str) else body
-    texts = F.from_json(b, BATCH_SCHEMA, {"mode": "PERMISSIVE"})["Records"]
-    objects = F.filter(texts, lambda text: text.startswith("{"))
-    return F.transform(objects, lambda text: F.from_json(text, RECORD_SCHEMA, {"mode": "PERMISSIVE"}))
+    length = F.length(b).cast("string")
+    marked = F.when(b.rlike(FRACTION), F.regexp_replace(b, NUMBER, f'$1"{MARK}$2"')).otherwise(b)
+    framed = F.concat(F.lit("["), marked, F.lit(',{"_length":"'), length, F.lit('"}]'))
+
+    def read(record: str, use: Callable[[Column], Column]) -> Column:
+        parsed = F.array(F.from_json(framed, BATCH_SCHEMA % record, STRICT))
+
+        def checked(entries: Column) -> Column:
+            whole = (F.size(entries) == 2) & (F.try_element_at(entries, F.lit(2))["_length"] == length)
+            return F.when(whole, use(F.try_element_at(entries, F.lit(1))["Records"]))
+
+        return F.transform(parsed, checked)[0]
+
+    def objects(texts: Column) -> Column:
+        return F.transform(F.filter(texts, lambda t: t.startswith("{")), lambda t: F.from_json(t, RECORD_SCHEMA, STRICT))
+
+    return F.coalesce(read(RECORD_SCHEMA, lambda records: F.filter(records, lambda r: r.isNotNull())), read("string", objects))
 
 
 def with_records(batches: DataFrame) -> DataFrame:
@@ -100,13 +138,17 @@ def archive_records(batches: DataFrame) -> DataFrame:
     return records_of(with_records(batches))
 
 
+def flat_columns() -> list[Column]:
+    """The flat event columns of a parsed record ``rec``."""
+    return [
+        *[as_written(f"rec.{src}").alias(dst) for dst, src in FLAT_FIELDS],
+        as_written(F.col("rec.requestParameters").getItem("instanceType")).alias("requestParametersinstanceType"),
+    ]
+
+
 def flatten_records(records: DataFrame) -> DataFrame:
     """Flat event columns from parsed records (``archive_records`` output)."""
-    return records.select(
-        "file_key",
-        *[F.col(f"rec.{src}").alias(dst) for dst, src in FLAT_FIELDS],
-        F.col("rec.requestParameters").getItem("instanceType").alias("requestParametersinstanceType"),
-    )
+    return records.select("file_key", *flat_columns())
 
 
 def archive_to_events(batches: DataFrame) -> DataFrame:
@@ -119,6 +161,27 @@ def request_parameter_pairs(batches: DataFrame) -> DataFrame:
     recs = archive_records(batches)
     return recs.select(
         "file_key",
-        F.col("rec.eventID").alias("eventID"),
+        as_written("rec.eventID").alias("eventID"),
         F.explode(F.col("rec.requestParameters")).alias("param_key", "param_value"),
+    ).withColumn("param_value", as_written("param_value"))
+
+
+def refetch_report(batches: DataFrame) -> DataFrame:
+    """Per UTC day of delivery, the quarantined files with the accounts and regions their keys name.
+
+    Keys read ``logs/<account>/trail/<region>/...``; missing or empty parts are left out.
+    Lists are distinct and ascending.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("delivered_at") / 86_400_000_000).cast("int"))
+    parts = F.split("file_key", "/")
+
+    def part(k: int) -> Column:
+        return F.nullif(F.try_element_at(parts, F.lit(k)), F.lit(""))
+
+    damaged = quarantined_files(batches).select(day.alias("delivery_day"), "file_key").distinct()
+    return damaged.groupBy("delivery_day").agg(
+        F.count("file_key").alias("files"),
+        F.array_sort(F.collect_set(part(2))).alias("accounts"),
+        F.array_sort(F.collect_set(part(4))).alias("regions"),
+        F.array_sort(F.collect_list("file_key")).alias("file_keys"),
     )

@@ -38,9 +38,7 @@ def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | N
 def new_events(parsed: DataFrame) -> DataFrame:
     """Flat records of a parsed stream, with their delivery time and place in the file."""
     return arc.records_of(parsed).select(
-        "delivered_at", "record_pos", "file_key",
-        *[F.col(f"rec.{src}").alias(dst) for dst, src in arc.FLAT_FIELDS],
-        F.col("rec.requestParameters").getItem("instanceType").alias("requestParametersinstanceType"),
+        "delivered_at", "record_pos", "file_key", *arc.flat_columns()
     )
 
 

@@ -3,8 +3,8 @@
 For every micro-batch the records are flattened, deduplicated inside the
 batch, turned into per-(service, account) features, scaled with the saved
 scaler and scored with the saved forests; flagged accounts are appended to
-the alert table with their batch id. A replayed batch appends the same rows
-again, and ``alerts`` reads distinct rows, so a restart never repeats an alert.
+the alert table with their batch id. The table takes each batch once, so a batch
+that is repeated after a restart leaves it unchanged.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from auditspark.operators.features import account_features, silver_events
 from auditspark.operators.iforest import load_model, score_vectors
 from auditspark.operators.scaling import load_scaler
 from auditspark.sources import archive as arc
+from auditspark.sources.batch_table import BatchTable
 from auditspark.streaming.archive_ingest import LOG_BATCH_SCHEMA
 
 ALERT_SCHEMA = "account_id string, service string, anomaly_score double, score double, batch_id long"
@@ -31,7 +32,7 @@ def batch_events(batch: DataFrame) -> DataFrame:
     recs = arc.records_of(arc.with_records(batch))
     flat = recs.select(
         F.struct("delivered_at", "file_key", "record_pos").alias("arrival"),
-        *[F.col(f"rec.{src}").alias(dst) for dst, src in arc.FLAT_FIELDS],
+        *arc.flat_columns(),
     )
     first = dedup_events(flat, ["arrival", *BATCH_COLUMNS], order_col="arrival")
     return first.withColumn("ingest_seq", F.lit(0).cast("long")).drop("arrival")
@@ -52,6 +53,7 @@ def run_incremental_alerts(
 
     scaler = load_scaler(scalers)
     model = load_model(nodes, detectors)
+    table = BatchTable(spark, alert_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         silver = silver_events(batch_events(batch), dedup=False)
@@ -60,10 +62,8 @@ def run_incremental_alerts(
         alerts = scores.where(F.col("flagged")).select(
             "account_id", "service", F.col("decision").alias("anomaly_score"), "score", F.lit(batch_id).cast("long").alias("batch_id")
         )
-        alerts.write.mode("append").partitionBy("batch_id").parquet(alert_dir)
+        table.add(str(batch_id), {"alerts": alerts})
 
-    # An empty append makes the alert table exist before the first batch.
-    spark.createDataFrame([], ALERT_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(alert_dir)
     reader = spark.readStream.schema(LOG_BATCH_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -79,4 +79,4 @@ def run_incremental_alerts(
 
 def alerts(spark: SparkSession, alert_dir: str) -> DataFrame:
     """Alerts of all processed batches (one row per batch, service and account)."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(alert_dir).dropDuplicates(["batch_id", "service", "account_id"])
+    return BatchTable(spark, alert_dir).read("alerts", ALERT_SCHEMA)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -66,6 +67,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        v = datetime(v.year, v.month, v.day)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
