@@ -74,22 +74,41 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, stats, new_run_dir(spark, "forest_scaler")).select("feature", "service", "position", "mean", "scale")
 
 
-def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one forest per service (100 trees, 256 rows per tree, contamination 0.05) and save it.
+def train_forests(spark: SparkSession, events: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Train and save one forest per service in folder ``run``; returns its scaled vectors, nodes and detectors.
 
-    Writes the scaler, the node table and the detectors of one run; returns
-    the detectors with the node count of each forest.
+    The folder holds ``features``, ``feature_scalers``, ``scaled_vectors``,
+    ``forest_nodes`` and ``detectors``; the first and third carry account ids.
     """
-    run = new_run_dir(spark, "forest_model")
-    feats = write_and_read(spark, _features(spark, data_dir), f"{run}/features")
+    feats = write_and_read(spark, account_features(silver_events(events)), f"{run}/features")
     stats = write_and_read(spark, fit_forest_scaler(feats), f"{run}/feature_scalers")
-    vectors = scaled_vectors(feats, load_scaler(stats))
+    vectors = write_and_read(spark, scaled_vectors(feats, load_scaler(stats)), f"{run}/scaled_vectors")
     nodes, detectors = fit_detectors(spark, vectors, FOREST_FEATURES, node_path=f"{run}/forest_nodes")
-    dets = write_and_read(spark, detectors, f"{run}/detectors")
+    return vectors, nodes, write_and_read(spark, detectors, f"{run}/detectors")
+
+
+def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train one forest per service (100 trees, 256 rows per tree, contamination 0.05) and save it.
+
+    Returns the detectors with the node count of each forest.
+    """
+    _, nodes, dets = train_forests(spark, trail_events(spark, data_dir), new_run_dir(spark, "forest_model"))
     counts = nodes.groupBy("service").agg(F.count(F.lit(1)).alias("nodes"), F.countDistinct("tree").alias("trees"))
     return dets.join(counts, "service", "left")
 
 
+def forest_retraining_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain all forests, score the training accounts and evaluate the flags against account truth.
+
+    Each stage's table is saved in the run's folder: besides the model its scaled
+    vectors, ``training_scores`` and ``evaluation``, which is returned.
+    """
+    run, events = new_run_dir(spark, "forest_retraining"), trail_events(spark, data_dir)
+    vectors, nodes, detectors = train_forests(spark, events, run)
+    scores = write_and_read(spark, score_vectors(spark, vectors, load_model(nodes, detectors)), f"{run}/training_scores")
+    return write_and_read(spark, evaluate_scores(scores, ground_truth(events), "left", None), f"{run}/evaluation")
+
+
 def cloudtrail_scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit-trail forest vectors of every account, scaled with the saved scaler statistics."""
     feats = _features(spark, data_dir, ["cloudtrail"])
@@ -260,7 +279,9 @@ def suspects_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_scores(scores: DataFrame, truth: DataFrame, how: str = "left", q: float | None = 0.1) -> DataFrame:
-    """Per service: the q-percentile threshold, confusion, per-class report, accuracy and ROC-AUC.
+    """Per service: the q-percentile threshold, confusion, report of both classes with averages, accuracy and ROC-AUC.
+
+    Unprefixed figures are those of compromised accounts, ``normal_`` ones those of the others.
 
     ``how='left'`` keeps every scored account (accounts without truth are
     counted in ``no_truth`` and left out of the metrics); ``how='inner'``
@@ -287,11 +308,20 @@ def evaluate_scores(scores: DataFrame, truth: DataFrame, how: str = "left", q: f
     def div(a, b):
         return F.when(b == 0, F.lit(0.0)).otherwise(a / b)
 
-    prec, rec = div(tp, tp + fp), div(tp, tp + fn)
+    def per_class(hit: Column, wrongly: Column, missed: Column) -> dict[str, Column]:
+        precision, recall = div(hit, hit + wrongly), div(hit, hit + missed)
+        return {"precision": precision, "recall": recall, "f1": div(2 * precision * recall, precision + recall)}
+
+    flagged, normal = per_class(tp, fp, fn), per_class(tn, fn, fp)
+    n_flagged, n_normal = tp + fn, tn + fp
+    both = [(name, flagged[name], normal[name]) for name in flagged]
     return cm.join(auc, "service", "left").select(
         "service", "accounts", "no_truth", "threshold", "tn", "fp", "fn", "tp",
-        prec.alias("precision"), rec.alias("recall"), div(2 * prec * rec, prec + rec).alias("f1"),
-        div(tn + tp, tn + tp + fn + fp).alias("accuracy"), "auc",
+        *(one.alias(name) for name, one, _ in both), div(tn + tp, n_flagged + n_normal).alias("accuracy"), "auc",
+        n_flagged.cast("bigint").alias("support"), n_normal.cast("bigint").alias("normal_support"),
+        *(other.alias(f"normal_{name}") for name, _, other in both),
+        *(((one + other) / 2).alias(f"macro_{name}") for name, one, other in both),
+        *(div(one * n_flagged + other * n_normal, n_flagged + n_normal).alias(f"weighted_{name}") for name, one, other in both),
     )
 
 
@@ -312,13 +342,15 @@ def _grouped_auc(flags: DataFrame) -> DataFrame:
 
 
 def forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate each saved service forest's flags against account ground truth."""
-    return evaluate_scores(_saved_scores(spark, data_dir), ground_truth(trail_events(spark, data_dir)), "left")
+    """Evaluate each saved service forest's flags against account ground truth; the scores are saved first."""
+    scores = write_and_read(spark, _saved_scores(spark, data_dir), new_run_dir(spark, "evaluated_scores"))
+    return evaluate_scores(scores, ground_truth(trail_events(spark, data_dir)), "left")
 
 
 def evaluation_against_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the service forests' own flags against a labelled event file (inner join on accounts)."""
-    return evaluate_scores(_saved_scores(spark, data_dir), ground_truth(trail_events(spark, data_dir)), "inner", None)
+    scores = write_and_read(spark, _saved_scores(spark, data_dir), new_run_dir(spark, "evaluated_scores"))
+    return evaluate_scores(scores, ground_truth(trail_events(spark, data_dir)), "inner", None)
 
 
 def forest_class_report(scores: DataFrame, truth: DataFrame, service: str, q: float = 0.1) -> DataFrame:
