@@ -53,11 +53,12 @@ def _padded(array: np.ndarray) -> bytes:
 
 def pack_tokens(doc_ids: list[int | None], ends: np.ndarray, ids: np.ndarray) -> bytes:
     """One file: documents, given by where each one's tokens end, and the levels of their ids."""
-    levels, counts, rest = [], [], ids.astype(np.uint32)
+    levels, counts, rest = [], [], ids.astype(np.uint32, copy=False)
     while len(rest) or not counts:
         more = rest > 255
-        ranks = np.concatenate([[0], np.cumsum(np.add.reduceat(more, np.arange(0, len(rest), RANKED)))]) if len(rest) else [0]
-        levels += [np.asarray(ranks, dtype="<i8"), np.packbits(more, bitorder="little"), rest.astype(np.uint8)]
+        bits = np.packbits(more, bitorder="little")
+        set_bits = np.add.reduceat(np.bitwise_count(bits), np.arange(0, len(bits), RANKED // 8), dtype="<i8") if len(bits) else []
+        levels += [np.cumsum([0, *set_bits], dtype="<i8"), bits, rest.astype(np.uint8)]
         counts.append(len(rest))
         rest = rest[more] >> np.uint32(8)
     known = np.array([i is not None for i in doc_ids], dtype=np.uint8)
