@@ -80,10 +80,10 @@ class TextBlock:
     def text(self, i: int) -> bytes:
         return self.data[self.offsets[i] : self.offsets[i + 1]].tobytes()
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text number of every word."""
+    def words(self, gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text number of every word; ``gap`` flags the bytes between words."""
         solid = np.zeros(len(self.data) + 2, dtype=bool)
-        solid[1:-1] = ~SPACE[self.data]
+        solid[1:-1] = ~gap[self.data]
         edge = np.zeros(len(self.data) + 1, dtype=bool)
         edge[self.offsets] = True
         starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))

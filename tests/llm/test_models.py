@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from auditspark.llm import pivot_index
 from auditspark.llm.host_quality import quality_verdicts
 from auditspark.llm.pivot_index import link_near_vectors
-from auditspark.llm.toxicity import fit_toxicity, score_texts
+from auditspark.llm.toxicity import count_models, drop_toxic, fit_toxicity, letter_words, score_texts
 from auditspark.llm.url_filter import filter_urls, host_reputation
 
 
@@ -44,8 +48,77 @@ def test_toxicity_on_held_out_documents(spark):
     model = fit_toxicity(docs, labels.where(~held))
     scored = score_texts(docs, model).join(labels.where(held), "doc_id").toPandas()
     flagged = scored.score >= 0.3
-    assert scored.toxic[flagged].mean() > 0.8
-    assert flagged[scored.toxic == 1].mean() > 0.65
+    assert scored.toxic[flagged].mean() > 0.9
+    assert flagged[scored.toxic == 1].mean() > 0.8
+
+
+def plain_log_ratio(text: str, texts: list[tuple[str, int]], corpus: list[str], words: set[str], pairs: set[tuple[str, str]]) -> float:
+    """Two Kneser-Ney models, counted by dictionaries, that depart from the shared counts for ``words`` and ``pairs`` only."""
+
+    def count(group, read):
+        return Counter(x for t in group for x in set(read(t.lower().split())))
+
+    def couples(tokens):
+        return list(zip(tokens, tokens[1:]))
+
+    shared = count(corpus, list)
+    result = []
+    for side in (1, 0):
+        group = [t for t, toxic in texts if toxic == side]
+        single, double = count(group, list), count(group, couples)
+        total = sum(single.values())
+
+        def alone(word):
+            own = {w: max(single[w] - 0.75, 0) / total for w in words}
+            return own.get(word, 0) + (1 - sum(own.values())) * shared[word] / sum(shared.values())
+
+        def after(first, word):
+            after_first = max(sum(n for (a, _), n in double.items() if a == first), 1)
+            own = {b: max(double[a, b] - 0.75, 0) / after_first for a, b in pairs if a == first}
+            return own.get(word, 0) + (1 - sum(own.values())) * alone(word)
+
+        tokens = text.lower().split()
+        result.append(math.log(alone(tokens[0])) + sum(math.log(after(a, b)) for a, b in couples(tokens)))
+    return result[0] - result[1]
+
+
+def test_toxicity_models_match_plain_counts(spark):
+    # Made-up texts: "grumph" is a toxic word; "green cup" is toxic, its words elsewhere are not.
+    rng = random.Random(3)
+    plain = [f"w{chr(97 + i)}" for i in range(20)]
+    texts = []
+    for i in range(300):
+        toxic = int(i % 3 == 0)
+        extra = [["green", "cup"], ["grumph"]][i % 2] if toxic else [["cup", "green"], ["green"], ["cup"]][i // 3 % 3]
+        tokens = rng.choices(plain, k=12)
+        texts.append((" ".join(tokens[:6] + extra + tokens[6:]), toxic))
+    corpus = [t for t, _ in texts] + ["Green cup wa", "wb wb wc"]
+    docs = spark.createDataFrame([(t,) for t in corpus], "text string")
+    model = count_models(spark.createDataFrame(texts, "text string, toxic int"), docs)
+    pairs = {("green", "cup"), ("cup", "green")}
+    assert len(model.pairs.keys) == len(pairs)
+    words = [w for w in (*plain, "green", "cup", "grumph") if model.words.find(hash_words(w))[1][0]]
+    assert "grumph" in words
+    probes = ["green cup", "cup green", "wa GRUMPH wb", "green wa cup", corpus[0], corpus[1]]
+    n, found = model.log_ratios(pa.array([*probes, None, ""]))
+    expected = [plain_log_ratio(p, texts, corpus, set(words), pairs) for p in probes]
+    assert n.tolist() == [len(p.split()) for p in probes] + [0, 0]
+    assert np.allclose(found, [*expected, 0, 0])
+    assert found[0] > 1 and found[1] < 0
+
+
+def hash_words(text: str) -> np.ndarray:
+    return np.concatenate([word for _, word, _ in letter_words(pa.array([text]))])
+
+
+def test_toxicity_of_odd_texts(spark, odd_docs, no_docs):
+    labels = odd_docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    model = fit_toxicity(odd_docs, labels)
+    scores = score_texts(odd_docs, model).toPandas()
+    assert len(scores) == odd_docs.count() and scores.score.between(0, 1).all()
+    assert scores.score[scores.doc_id < 3].nunique() == 1
+    assert score_texts(no_docs, fit_toxicity(no_docs, labels)).count() == 0
+    assert drop_toxic(odd_docs, model, threshold=1.1).count() == odd_docs.count()
 
 
 def test_toxicity_without_labels(odd_docs):
