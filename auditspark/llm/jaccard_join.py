@@ -199,14 +199,16 @@ def join_similar(
             key, doc = key[first], doc[first]
             part = (key >> np.uint64(30)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            pieces = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
-            none = [b""] * (parts - 1)
+            filled, first = np.unique(part[order], return_index=True)
+            pieces = np.split(order, first)[1:]
+            # Links need no grouping: each batch sends its own to some part, so no part gets those of the whole corpus.
+            to = mix(a[:1].view(np.uint64)) % np.uint64(parts)
+            none = [b""] * len(pieces)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(range(parts), pa.int32()),
-                    *(pa.array([x[at].tobytes() for at in pieces], pa.binary()) for x in (key, doc)),
-                    *(pa.array([x.tobytes(), *none], pa.binary()) for x in (a, b)),
+                    pa.array(np.concatenate([filled, to]).astype(np.int32)),
+                    *(pa.array([x[at].tobytes() for at in pieces] + [b""] * len(to), pa.binary()) for x in (key, doc)),
+                    *(pa.array(none + [x.tobytes()] * len(to), pa.binary()) for x in (a, b)),
                 ],
                 names=["part", "key", "doc", "a", "b"],
             )
