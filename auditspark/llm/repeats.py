@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditspark.llm.words import TextBlock, text_blocks
+from auditspark.llm.words import TextBlock, mix, text_blocks
 from auditspark.llm.workspace import extended
 
 PART_CHARS = 40_000_000
@@ -119,9 +119,12 @@ def repeated_runs(
 
     def pack(runs: Runs, settled: bool) -> Iterator[pa.RecordBatch]:
         part = (runs.key >> np.uint64(20)) % np.uint64(parts)
+        if settled:
+            # These need no grouping. They stay together in some part, so a frequent marker doesn't fill its own.
+            part = np.repeat(mix(runs.doc[:1].astype(np.uint64)) % np.uint64(parts), len(part))
         order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        rows = [(p, order[cuts[p] : cuts[p + 1]]) for p in range(parts) if cuts[p] < cuts[p + 1]]
+        filled, first = np.unique(part[order], return_index=True)
+        rows = list(zip(filled.tolist(), np.split(order, first)[1:]))
         unsent = ("whole",) if settled else ("whole", "length")
         columns = [
             pa.array(
