@@ -4,11 +4,12 @@ Reputation comes from labelled page outcomes. A host's share of bad pages is
 shrunk towards that of its registered domain, that one towards its suffix, and
 that towards the share over all pages; how strongly is fitted at each level. A
 page is blocked if a lower bound of its host's share exceeds a threshold, so
-hosts with few pages are blocked only where their domain is known as bad.
+hosts with few pages are blocked only where their domain is known as bad. A host
+without labelled pages is judged by its domain, else by its suffix, else by all pages.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path
-and is judged by the reputation of the empty host; hosts without labelled pages
-are allowed; repeated rows count each; an empty table gives an empty table.
+and is judged by the reputation of the empty host; without any labelled page,
+all are allowed; repeated rows count each; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditspark.llm.shrinkage import lower_bound, posterior_mean, prior_weight
+from auditspark.llm.workspace import Workspace
+
+# Country domains sell names below these labels, as in co.uk, so the label belongs to the suffix.
+SUFFIX = r"(?:(?:^|(?<=\.))(?:ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}|[^.]*)$"
+LEVELS = ("host", "domain", "suffix", "all")
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,25 +54,43 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return text, verdict
 
 
+def with_levels(hosts: DataFrame) -> DataFrame:
+    """Adds what a ``host`` belongs to: its registered ``domain``, its ``suffix``, and ``all``, which is empty."""
+    return hosts.withColumns(
+        {
+            "domain": F.regexp_extract("host", rf"([^.]+\.)?{SUFFIX}", 0),
+            "suffix": F.regexp_extract("host", SUFFIX, 0),
+            "all": F.lit(""),
+        }
+    )
+
+
 def host_reputation(outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
-    """One row per host of ``outcomes`` (host, bad): ``bad_share`` and its lower ``bad_bound``."""
-    hosts = outcomes.groupBy("host").agg(F.sum(F.col("bad").cast("long")).alias("bad"), F.count("bad").alias("n"))
-    domain = F.regexp_extract("host", r"([^.]+\.)?[^.]*$", 0)
-    hosts = hosts.withColumn("domain", domain).withColumn("suffix", F.regexp_extract("host", r"[^.]*$", 0))
-    domains = hosts.groupBy("suffix", "domain").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    overall = suffixes.agg(F.coalesce(F.sum("bad") / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias("prior"))
-
-    def shrink(level: DataFrame) -> DataFrame:
-        weighed = level.crossJoin(F.broadcast(prior_weight(level, "bad", "n", "prior")))
-        mean = posterior_mean(F.col("bad"), F.col("n"), F.col("prior"), F.col("prior_weight"))
-        return weighed.withColumn("bad_share", mean)
-
-    known = shrink(suffixes.crossJoin(F.broadcast(overall)))
-    known = shrink(domains.join(known.select("suffix", F.col("bad_share").alias("prior")), "suffix"))
-    known = shrink(hosts.join(known.select("domain", "suffix", F.col("bad_share").alias("prior")), ["domain", "suffix"]))
-    bound = lower_bound(F.col("bad_share"), F.col("n"), F.col("prior_weight"), deviations)
-    return known.select("host", "n", "bad_share", bound.alias("bad_bound"))
+    """(level, name, n, bad_share, bad_bound) for each host, domain and suffix of ``outcomes`` (host, bad), and for all.
+
+    ``bad_bound`` is the lower bound of the share of bad pages; of a domain, a
+    suffix or all, it is that of a new host there.
+    """
+    space = Workspace(outcomes.sparkSession, "reputation")
+    counted = outcomes.groupBy("host").agg(F.sum(F.col("bad").cast("long")).alias("bad"), F.count("bad").alias("n"))
+    hosts = space.save(with_levels(counted.where("n > 0")), "hosts")
+    sums = (F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    known = hosts.groupBy("all").agg(*sums).withColumn("bad_share", F.col("bad") / F.col("n"))
+    levels, weight = [known.withColumnRenamed("all", "name")], 1.0
+    for above, level in (("all", "suffix"), ("suffix", "domain"), ("domain", "host")):
+        rates = hosts.groupBy(level, above).agg(*sums).join(known.select(above, F.col("bad_share").alias("prior")), above)
+        rates = space.save(rates, f"{level}-rates")
+        weight = prior_weight(rates, "bad", "n", "prior").first()[0]
+        share = posterior_mean(F.col("bad"), F.col("n"), F.col("prior"), F.lit(weight))
+        known = rates.withColumn("bad_share", share)
+        levels.append(known.withColumnRenamed(level, "name"))
+    found = None
+    for level, rates in zip(reversed(LEVELS), levels):
+        seen = F.col("n") if level == "host" else F.lit(0)
+        bound = lower_bound(F.col("bad_share"), seen, F.lit(weight), deviations)
+        rows = rates.select(F.lit(level).alias("level"), "name", "n", "bad_share", bound.alias("bad_bound"))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def filter_urls(
@@ -77,13 +101,17 @@ def filter_urls(
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
-    """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``bad_share``."""
+    """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` and the ``bad_share`` of its host or of what that belongs to."""
     parts = pages.select(id_col, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     rule, says = matching_rule(F.col("host"), F.col("path"), rules)
-    by_host = F.when(F.col("bad_bound") > threshold, "block").otherwise("allow")
-    known = reputation.select("host", "bad_share", "bad_bound")
-    return parts.join(known, "host", "left").select(
-        id_col, "host", "path", rule.alias("rule"), F.coalesce(says, by_host).alias("verdict"), "bad_share"
+    hosts = with_levels(parts.select("host").distinct())
+    for level in LEVELS:
+        known = reputation.where(F.col("level") == level)
+        hosts = hosts.join(known.select(F.col("name").alias(level), F.struct("bad_share", "bad_bound").alias(f"by_{level}")), level, "left")
+    judged = hosts.select("host", F.coalesce(*(f"by_{level}" for level in LEVELS)).alias("known"))
+    by_host = F.when(F.col("known.bad_bound") > threshold, "block").otherwise("allow")
+    return parts.join(judged, "host", "left").select(
+        id_col, "host", "path", rule.alias("rule"), F.coalesce(says, by_host).alias("verdict"), F.col("known.bad_share").alias("bad_share")
     )
 
 

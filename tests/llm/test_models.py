@@ -167,3 +167,19 @@ def test_url_rules_and_reputation(spark):
         5: ("", "", None, "allow"),
         6: ("good.com", "", None, "allow"),
     }
+
+
+def test_unknown_hosts_follow_their_domain(spark):
+    # Made-up hosts: two owners below co.uk, one of them with bad pages only.
+    bad = [(f"h{i}.spam.co.uk", True) for i in range(12) for _ in range(20)] + [(f"h{i}.fine.co.uk", False) for i in range(12) for _ in range(20)]
+    bad += [(f"site{i}.org", False) for i in range(20) for _ in range(20)]
+    reputation = host_reputation(spark.createDataFrame(bad, "host string, bad boolean")).cache()
+    known = {(r.level, r.name): r for r in reputation.collect()}
+    assert known["all", ""].bad_share == pytest.approx(240 / 880)
+    assert ("suffix", "co.uk") in known and ("domain", "spam.co.uk") in known and ("domain", "site1.org") in known
+    urls = ["http://new.spam.co.uk/", "http://new.fine.co.uk/", "http://other.co.uk", "http://new.org", "http://h1.spam.co.uk", "http://co.uk", ""]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, reputation).collect()}
+    assert found == {0: "block", 1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "allow", 6: "allow"}
+    none = host_reputation(spark.createDataFrame([], "host string, bad boolean"))
+    assert {r.verdict for r in filter_urls(pages, none).collect()} == {"allow"}
