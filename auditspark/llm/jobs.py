@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from auditspark.sources.tables import read_table
 # The id after each document's tokens in the token files.
 DOCUMENT_END = 1
 
-# For trial runs; a real run passes a secret of its own to ``pseudonymise``.
-PSEUDONYM_KEY = "auditspark"
+# Session setting with the secret that pseudonyms depend on; Spark hides settings of such names in its logs.
+PSEUDONYM_SECRET = "spark.auditspark.pseudonym.secret"
 
 URL_RULES = (
     ("com/", "allow"),
@@ -37,6 +38,16 @@ URL_RULES = (
 )
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret for pseudonyms; where none is set, the session gets a random one.
+
+    Set your own to link pseudonyms between sessions, or to undo them.
+    """
+    if not spark.conf.get(PSEUDONYM_SECRET, None):
+        spark.conf.set(PSEUDONYM_SECRET, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_SECRET)
+
+
 def piece_model(path: str | None = None) -> bytes:
     """A SentencePiece model file, by default ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -82,7 +93,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal values replaced by linked pseudonyms, and their number."""
-    return pseudonymise(read_table(spark, data_dir, "documents"), PSEUDONYM_KEY, count_col="n_replaced")
+    return pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark), count_col="n_replaced")
 
 
 def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

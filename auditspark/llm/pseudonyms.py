@@ -7,8 +7,9 @@ a date another date. Equal values get equal pseudonyms in every document, so
 they stay linked, and only who holds the key can undo them. All of it is SQL
 functions; texts without a match pass through unchanged.
 
-Kinds: card numbers of 13 to 19 digits, phone numbers, e-mail addresses, IPv4
-addresses, secret tokens of 32 or more letters and digits, and ISO dates.
+Kinds: card numbers of 13 to 19 digits, phone numbers, social security numbers,
+e-mail addresses, IPv4 addresses, secret tokens of 32 or more letters and digits,
+and dates like 2024-02-29 or 02/29/2024, which get linked pseudonyms.
 
 Defined results: a null text stays null and an empty one empty, with 0
 replacements; rows are neither added nor dropped; other columns stay.
@@ -32,6 +33,12 @@ EMAIL = (
 TOKEN = r"(?<![\p{L}\p{N}])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{32,}(?![\p{L}\p{N}])"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+SLASHED_DATE = r"(?<![\d/])(?:0[1-9]|1[0-2])/(?:0[1-9]|[12]\d|3[01])/(?:19|20)\d\d(?![\d/])"
+# Phone numbers without a country code, and social security numbers; both have fixed ranges.
+DASHED = (
+    r"(?<![\d-])(?:[2-9]\d\d-[2-9]\d\d-\d{4}"
+    r"|(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4})(?![\d-])"
+)
 # Usual groupings of a card number; one in fours may have up to three digits more.
 FOURS = r"\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3})"
 CARD_SHAPE = rf"(?:\d{{13,19}}|{FOURS}|\d{{4}}(?: \d{{6}} \d{{4,5}}|-\d{{6}}-\d{{4,5}}))(?!\d)"
@@ -45,13 +52,15 @@ PHONE = (
 # An unbroken number, or all whole numbers in a row that may hold a grouped one; values of other kinds end the row.
 CARD = (
     r"(?<![\d.])(?:\d{13,19}(?!\d|\.\d)"
-    rf"|(?=\d(?:[ -]?\d){{12}})\d++(?!\.\d)(?:[ -](?!\d{{13}}|{EMAIL}|{TOKEN}|{IPV4}|{DATE})\d++(?!\.\d))*+)"
+    rf"|(?=\d(?:[ -]?\d){{12}})\d++(?!\.\d)(?:[ -](?!\d{{13}}|{EMAIL}|{TOKEN}|{IPV4}|{DATE}|{SLASHED_DATE}|{DASHED})\d++(?!\.\d))*+)"
 )
-ANY = "|".join((EMAIL, TOKEN, IPV4, DATE, PHONE, CARD))
+ANY = "|".join((EMAIL, TOKEN, IPV4, DATE, SLASHED_DATE, DASHED, PHONE, CARD))
 
 
-def _shift(key: str, turn: int, half: Column, place: Column | int = 0) -> Column:
-    return F.xxhash64(F.lit(key), F.lit(turn), half, F.lit(place) if isinstance(place, int) else place)
+def keyed_number(key: str, *values: Column) -> Column:
+    """A number below 2 ** 60 from the SHA-256 of the key and some values; without the key it can't be told."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), *(v.cast("string") for v in values)), 256)
+    return F.conv(digest.substr(1, 15), 16, 10).cast("long")
 
 
 def permute_number(value: Column, left: int, right: int, key: str) -> Column:
@@ -61,8 +70,8 @@ def permute_number(value: Column, left: int, right: int, key: str) -> Column:
 
     def turn(pair: Column, i: Column) -> Column:
         a, b = pair["a"], pair["b"]
-        moved = F.pmod(a + F.pmod(F.xxhash64(F.lit(key), i, b), F.lit(left)), F.lit(left))
-        kept = F.pmod(b + F.pmod(F.xxhash64(F.lit(key), i, a), F.lit(right)), F.lit(right))
+        moved = (a + keyed_number(key, i, b)) % left
+        kept = (b + keyed_number(key, i, a)) % right
         return F.struct(F.when(i % 2 == 0, moved).otherwise(a).alias("a"), F.when(i % 2 == 1, kept).otherwise(b).alias("b"))
 
     return F.aggregate(turns, halves, turn, lambda pair: pair["a"] * right + pair["b"])
@@ -73,12 +82,12 @@ def permute_characters(value: Column, key: str) -> Column:
 
     def moved(half: Column, other: Column, turn: int) -> Column:
         def one(c: Column, i: Column) -> Column:
-            step, code = _shift(key, turn, other, i), F.ascii(c)
-            new = F.when(code.between(48, 57), 48 + F.pmod(code - 48 + F.pmod(step, F.lit(10)), F.lit(10)))
+            step, code = keyed_number(key, F.lit(turn), i, other), F.ascii(c)
+            new = F.when(code.between(48, 57), 48 + (code - 48 + step) % 10)
             for first in (65, 97):
                 new = new.when(
                     code.between(first, first + 25),
-                    first + F.pmod(code - first + F.pmod(step, F.lit(26)), F.lit(26)),
+                    first + (code - first + step) % 26,
                 )
             return F.when(new.isNull(), c).otherwise(F.chr(new))
 
@@ -156,15 +165,19 @@ def pseudonym(value: Column, key: str) -> Column:
     address = F.array_join(F.transform(F.array(*(F.lit(1 << s) for s in (24, 16, 8, 0))), lambda s: F.floor(permuted / s) % 256), ".")
 
     start = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), start)
-    date = F.date_format(F.date_add(start, permute_number(day, *DAYS, f"{key} date").cast("int")), "yyyy-MM-dd")
+    slashed = value.contains("/")
+    iso = F.when(slashed, F.regexp_replace(value, "(..)/(..)/(....)", "$3-$1-$2")).otherwise(value)
+    day = F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), start)
+    hidden = F.date_add(start, permute_number(day, *DAYS, f"{key} date").cast("int"))
+    date = F.when(slashed, F.date_format(hidden, "MM/dd/yyyy")).otherwise(F.date_format(hidden, "yyyy-MM-dd"))
 
     at = F.instr(value, "@")
     email = F.concat(permute_characters(value.substr(F.lit(1), at - 1), f"{key} email"), value.substr(at, F.length(value)))
     return (
         F.when(at > 0, email)
         .when(value.rlike(f"^(?:{IPV4})$"), address)
-        .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(date, value))
+        .when(value.rlike(f"^(?:{DATE}|{SLASHED_DATE})$"), F.coalesce(date, value))
+        .when(value.rlike(f"^{DASHED}$"), permute_characters(value, f"{key} phone"))
         .when(value.rlike(r"^[+(]"), permute_characters(value, f"{key} phone"))
         .when(value.rlike("[A-Za-z]"), permute_characters(value, f"{key} token"))
         .otherwise(hide_cards(value, key)["text"])
@@ -186,7 +199,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     def count(old: Column, new: Column) -> Column:
         # Numbers in a row can hold several cards.
-        row = old.rlike(r"^[\d -]+$") & ~old.rlike(f"^(?:{DATE})$")
+        row = old.rlike(r"^[\d -]+$") & ~old.rlike(f"^(?:{DATE}|{DASHED})$")
         return F.when(old == new, 0).when(row, hide_cards(old, key)["n"]).otherwise(1)
 
     counts = F.zip_with(found, new, count)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditspark.llm.jaccard_join import join_similar
-from auditspark.llm.jobs import PSEUDONYM_KEY, piece_model
+from auditspark.llm.jobs import piece_model, pseudonym_key
 from auditspark.llm.mixing import mix_sources
 from auditspark.llm.pseudonyms import pseudonymise
 from auditspark.llm.sentencepiece_codec import encode_texts
@@ -35,7 +35,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal values by linked pseudonyms."""
-    return pseudonymise(docs, PSEUDONYM_KEY)
+    return pseudonymise(docs, pseudonym_key(spark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

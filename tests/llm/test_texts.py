@@ -67,6 +67,19 @@ def test_values_beside_other_numbers(spark):
     assert found[902].text == f"{found[100].text} {found[300].text}" and found[902].n == 2
 
 
+def test_dashed_numbers_and_dates(spark):
+    # Made-up values.
+    texts = ["call 212-555-0147", "no. 078-05-1120", "born 03/14/1985", "born 1985-03-14", "02/30/1985 and 100-200-3000", "212-555-0147 4111111111111111"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pseudonymise(docs, "key", count_col="n").collect()}
+    assert [found[i].n for i in range(6)] == [1, 1, 1, 1, 0, 2] and found[4].text == texts[4]
+    assert all(found[i].text != texts[i] and len(found[i].text) == len(texts[i]) for i in (0, 1, 2, 3, 5))
+    month, day, year = found[2].text[5:].split("/")
+    assert found[3].text[5:] == f"{year}-{month}-{day}" and found[0].text[5:] in found[5].text
+    other = pseudonymise(docs, "another key").collect()
+    assert {r.text for r in other if r.doc_id != 4}.isdisjoint(r.text for r in found.values())
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
