@@ -57,10 +57,14 @@ CARD = (
 ANY = "|".join((EMAIL, TOKEN, IPV4, DATE, SLASHED_DATE, DASHED, PHONE, CARD))
 
 
+def keyed_digest(key: str, *values: Column) -> Column:
+    """The SHA-256 of the key and some values; without the key it can't be told."""
+    return F.sha2(F.concat_ws("|", F.lit(key), *(v.cast("string") for v in values)), 256)
+
+
 def keyed_number(key: str, *values: Column) -> Column:
-    """A number below 2 ** 60 from the SHA-256 of the key and some values; without the key it can't be told."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), *(v.cast("string") for v in values)), 256)
-    return F.conv(digest.substr(1, 15), 16, 10).cast("long")
+    """A number below 2 ** 62 that depends on the key and some values."""
+    return F.xxhash64(keyed_digest(key, *values)).bitwiseAND(F.lit((1 << 62) - 1))
 
 
 def permute_number(value: Column, left: int, right: int, key: str) -> Column:
@@ -81,17 +85,19 @@ def permute_characters(value: Column, key: str) -> Column:
     """A keyed permutation of all texts with the same places of digits, capitals and small letters."""
 
     def moved(half: Column, other: Column, turn: int) -> Column:
-        def one(c: Column, i: Column) -> Column:
-            step, code = keyed_number(key, F.lit(turn), i, other), F.ascii(c)
-            new = F.when(code.between(48, 57), 48 + (code - 48 + step) % 10)
-            for first in (65, 97):
-                new = new.when(
-                    code.between(first, first + 25),
-                    first + (code - first + step) % 26,
-                )
-            return F.when(new.isNull(), c).otherwise(F.chr(new))
-
-        return F.array_join(F.transform(F.split(half, ""), one), "")
+        def shift(digest: Column) -> Column:
+            def one(c: Column, i: Column) -> Column:
+                # 260 is a multiple of both 10 and 26.
+                step, code = F.pmod(F.xxhash64(digest, i), F.lit(260)), F.ascii(c)
+                new = F.when(code.between(48, 57), 48 + (code - 48 + step) % 10)
+                for first in (65, 97):
+                    new = new.when(code.between(first, first + 25), first + (code - first + step) % 26)
+                return F.when(new.isNull(), c).otherwise(F.chr(new))
+
+            return F.array_join(F.transform(F.split(half, ""), one), "")
+
+        # One secret digest for each half; a list of one binds it, so it isn't worked out again for every character.
+        return F.transform(F.array(keyed_digest(key, F.lit(turn), other)), shift)[0]
 
     middle = F.floor(F.length(value) / 2).cast("int")
     pair = F.struct(value.substr(F.lit(1), middle).alias("a"), value.substr(middle + 1, F.length(value)).alias("b"))
