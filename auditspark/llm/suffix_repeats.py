@@ -35,7 +35,7 @@ from auditspark.llm.repeats import (
     run_windows,
     with_runs,
 )
-from auditspark.llm.words import TextBlock, span_hashes, text_blocks
+from auditspark.llm.words import TextBlock, repeated, span_hashes, text_blocks
 from auditspark.llm.workspace import Workspace
 
 SEED_BYTES = 20
@@ -56,29 +56,42 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of their first ``depth`` or more symbols, and each one's common prefix with the one before.
 
-    Ranks of doubled lengths are kept; they give the common prefixes from the
-    longest length down. Prefixes count up to twice the last length less one.
+    Symbols are not negative. A few of them are packed into one number to start
+    with; then lengths double, and only suffixes that still share their prefix
+    with another are sorted again. The names of all lengths give the common
+    prefixes from the longest length down.
     """
     n = len(text)
-    ranks, reach = [np.unique(text, return_inverse=True)[1].astype(np.int64)], 1
-    order = np.argsort(ranks[0], kind="stable")
-    while reach < min(depth, n):
-        rank = ranks[-1]
-        ahead = np.full(n, -1, dtype=np.int64)
-        ahead[: n - reach] = rank[reach:]
-        pair = rank * (n + 1) + ahead + 1
-        order = np.argsort(pair)
-        ordered = pair[order]
-        new = np.empty(n, dtype=np.int64)
-        new[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        ranks.append(new)
-        reach *= 2
+    # Equal names at level k mean equal strings of 2 ** k symbols; 0 stands behind the end.
+    names, reach, size = [text + 1], 1, int(text.max()) + 2
+    while reach < min(depth, n) and size < 1 << 31:
+        ahead = np.zeros(n, dtype=np.int64)
+        ahead[: n - reach] = names[-1][reach:]
+        names.append(names[-1] * size + ahead)
+        reach, size = reach * 2, size * size
+    order = np.argsort(names[-1])
+    at, ordered, rank = np.arange(n), names[-1][order], np.empty(n, dtype=np.int64)
+    while True:
+        # A suffix ranks at the first place of those that share its prefix.
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        rank[order[at]] = at[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        at = at[~(new & np.append(new[1:], True))]
+        if reach >= min(depth, n) or not len(at):
+            break
+        places = order[at]
+        ahead, inside = np.zeros(len(at), dtype=np.int64), places + reach < n
+        ahead[inside] = rank[places[inside] + reach] + 1
+        pair = rank[places] * (n + 1) + ahead
+        again = np.argsort(pair)
+        order[at], ordered = places[again], pair[again]
+        rank, reach = rank.copy(), reach * 2
+        names.append(rank)
     common = np.zeros(n, dtype=np.int64)
     a, b = order[:-1].copy(), order[1:].copy()
-    for level in range(len(ranks) - 1, -1, -1):
+    for level in range(len(names) - 1, -1, -1):
         inside = (a < n) & (b < n)
         equal = np.zeros(len(a), dtype=bool)
-        equal[inside] = ranks[level][a[inside]] == ranks[level][b[inside]]
+        equal[inside] = names[level][a[inside]] == names[level][b[inside]]
         step = np.where(equal, 1 << level, 0)
         common[1:] += step
         a += step
@@ -110,6 +123,25 @@ def maximal_repeats(text: np.ndarray, least: int, depth: int) -> Iterator[tuple[
                 stack.append((value, start))
 
 
+def repeated_parts(
+    doc: np.ndarray, start: np.ndarray, pieces: list[bytes], width: int
+) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The parts of some pieces of text that can hold a repeat: strings of ``width`` bytes whose hash occurs again.
+
+    Variants of one surrounding mostly differ, so this leaves few of their suffixes to sort.
+    """
+    data = b"".join(pieces)
+    offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+    of = np.repeat(np.arange(len(pieces)), np.diff(offsets))
+    at = np.flatnonzero(of[: len(of) - width + 1] == of[width - 1 :])
+    prefix = TextBlock(np.frombuffer(data, np.uint8), offsets, 0).byte_hashes()
+    at = at[repeated(span_hashes(prefix, at, at + width))]
+    first, length = cut_runs(at - np.arange(len(at)), of[at])
+    begin = at[first]
+    parts = [data[i : i + n + width - 1] for i, n in zip(begin.tolist(), length.tolist())]
+    return doc[of[begin]], start[of[begin]] + begin - offsets[of[begin]], parts
+
+
 def remove_repeated_strings(
     docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -172,8 +204,9 @@ def remove_repeated_strings(
         doc, start = np.asarray(table.column("doc")), np.asarray(table.column("start"))
         order = np.lexsort((start, doc))
         pieces = table.column("piece").to_pylist()
-        pieces = [pieces[i] for i in order]
-        doc, start = doc[order], start[order]
+        doc, start, pieces = repeated_parts(doc[order], start[order], [pieces[i] for i in order], width)
+        if not pieces:
+            return pa.table({"doc": doc, "start": start, "length": np.zeros(0, np.int32)})
         length = np.array([len(p) for p in pieces])
         begin = np.cumsum(length + 1) - length - 1
         # Each piece ends in a symbol of its own, so no match crosses two.

@@ -71,6 +71,19 @@ def test_short_line_in_many_surroundings(spark, monkeypatch):
     check_strings(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
 
 
+def test_only_parts_that_can_repeat_are_sorted(spark, monkeypatch):
+    def small_only(text, least, depth):
+        assert len(text) < 1000
+        return maximal_repeats(text, least, depth)
+
+    monkeypatch.setattr(suffix_repeats, "maximal_repeats", small_only)
+    # Made-up texts: one line of 60 letters in 100 surroundings; the first two begin alike.
+    rng = random.Random(6)
+    line, *around = ("".join(rng.choices("abcdefgh", k=k)) for k in [60] + [90] * 200)
+    texts = [(i, around[max(i, 1)] + line + around[100 + i]) for i in range(100)]
+    check_strings(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+
+
 def test_maximal_repeats_list_all_places():
     text = np.array([1, 2, 3, 9, 1, 2, 3, 8, 5, 2, 3, 7])
     found = {(n, tuple(sorted(places))) for n, places in maximal_repeats(text, 2, 8)}
