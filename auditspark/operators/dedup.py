@@ -18,17 +18,20 @@ ORDER_COL = "ingest_seq"
 KEY_COL = "eventID"
 
 
-def dedup_events(events: DataFrame, columns: Sequence[str] | None = None, order_col: str = ORDER_COL, key_col: str = KEY_COL) -> DataFrame:
-    """One row per eventID: the earliest arrival, with ``columns`` (default all)."""
+def dedup_events(events: DataFrame, columns: Sequence[str] | None = None, order_col: str = ORDER_COL, key_col: str = KEY_COL,
+                 copies: str | None = None) -> DataFrame:
+    """One row per eventID: the earliest arrival, with ``columns`` (default all) and, named ``copies``, the number of arrivals."""
     cols = list(columns) if columns is not None else [c for c in events.columns]
     carried = [c for c in cols if c not in (order_col, key_col)]
     first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in carried])).alias("_first")
-    out = events.groupBy(key_col).agg(first)
+    counts = [F.count(F.lit(1)).alias(copies)] if copies else []
+    out = events.groupBy(key_col).agg(first, *counts)
     return out.select(
         *[
             F.col(key_col) if c == key_col else F.col(f"_first.{c}").alias(c)
             for c in cols
-        ]
+        ],
+        *([copies] if copies else []),
     )
 
 

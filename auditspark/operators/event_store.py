@@ -52,13 +52,15 @@ class EventStore:
         ``summaries`` computes more tables from the events that the batch adds to the
         store; they are saved with it, so they count each event once as well.
         """
-        copies = events.groupBy("eventID").agg(F.count(F.lit(1)).alias("copies"))
-        first = dedup_events(events, EVENT_SCHEMA.names).withColumn("event_day", utc_day(parse_event_time("eventTime")))
-        known = self.table.read("ids", IDS).groupBy(F.col("eventID").alias("_id")).agg(
+        # Wrapped in a struct, null ids are equal, so the join finds the events where the grouping left them.
+        wrapped = F.struct("eventID").alias("id")
+        others = [name for name in EVENT_SCHEMA.names if name != "eventID"]
+        first = dedup_events(events.select(wrapped, *others), key_col="id", copies="copies")
+        known = self.table.read("ids", IDS).groupBy(wrapped).agg(
             F.min(F.struct("ingest_seq", "event_day")).alias("stored"), F.sum("copies").alias("earlier")
         )
-        met = first.join(copies.withColumnRenamed("eventID", "_same"), F.col("eventID").eqNullSafe(F.col("_same"))).join(
-            known, F.col("eventID").eqNullSafe(F.col("_id")), "left"
+        met = first.join(known, "id", "left").select(
+            "id.eventID", *others, "copies", "stored", "earlier", utc_day(parse_event_time("eventTime")).alias("event_day")
         ).persist(StorageLevel.DISK_ONLY)
         is_new = F.col("stored").isNull()
         replaces = ~is_new & (F.col("ingest_seq") < F.col("stored.ingest_seq"))

@@ -78,6 +78,19 @@ def test_event_store_in_any_order_of_batches(spark, folder):
     assert filters and all("account_part" in line[:300] for line in filters if "eventName" in line)
 
 
+def test_merge_groups_and_joins_events_in_one_shuffle(spark, folder, monkeypatch):
+    store, plans = EventStore(spark, folder), []
+    monkeypatch.setattr(store.table, "add", lambda _, tables, __: plans.append(tables["ids"]._jdf.queryExecution().executedPlan().toString()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.merge("a", table(spark, made_up_events(20, 3)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the events, one for the ids stored before.
+    assert 1 <= plans[0].count("Exchange hashpartitioning") <= 2
+
+
 def deliver(spark, rows: list[dict], folder: str, files: int, first: int) -> None:
     step = -(-len(rows) // files)
     for i in range(files):
