@@ -18,13 +18,14 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditspark.llm.words import TextBlock, mix, text_blocks
 from auditspark.llm.workspace import extended
 
-PART_CHARS = 40_000_000
+PART_CHARS = 10_000_000
 LONGEST_RUN = 4096
 
 
@@ -162,14 +163,10 @@ def repeated_runs(
             yield from flush()
 
     def group(table: pa.Table) -> pa.Table:
-        known = np.asarray(table.column("settled").to_pylist(), dtype=bool)
-        columns = {name: table.column(name).to_pylist() for name in KINDS}
-
         def unpack(settled: bool) -> Runs:
-            rows = np.flatnonzero(known == settled)
-            found = {
-                name: np.frombuffer(b"".join(columns[name][i] for i in rows), kind) for name, kind in KINDS.items()
-            }
+            # One column after the other, so that the group's bytes are held twice in one column only.
+            rows = table.filter(pc.equal(table.column("settled"), settled))
+            found = {name: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in KINDS.items()}
             if single:
                 found["whole"] = found["key"]
                 if not settled:

@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from auditspark.llm import jaccard_join, pivot_index
+from auditspark.llm.repeats import parts_for
 
 
 @pytest.fixture
@@ -50,3 +52,8 @@ def test_near_copies_of_a_vector(spark, monkeypatch, bound_tables):
     rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(vectors)]
     found = pivot_index.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert len(found) == 60 and {(r.n_links, r.component_id) for r in found} == {(59, 0)}
+
+
+def test_texts_are_grouped_in_parts_of_ten_million_characters(spark):
+    docs = spark.range(45).select(F.repeat(F.lit("a"), 1_000_000).alias("text"))
+    assert parts_for(docs, "text") >= 5
