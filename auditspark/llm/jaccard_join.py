@@ -9,8 +9,10 @@ it takes fuller parts, all of whose shingles must be shared. Both sets order
 equal parts alike, so similar sets always meet in their prefixes. The counts'
 table has a fixed size; collisions there change the cost only.
 
-Documents that meet form neighbourhoods, and inside these, whole sets are
-compared exactly. Equal sets are one entry. Neighbourhoods beyond ``CELL``
+Documents that meet form neighbourhoods. Those with the same smallest key in
+their prefixes have met there, so they count as one node and only nodes are
+linked: copies don't repeat a link for each further part they share. Inside
+neighbourhoods, whole sets are compared exactly. Equal sets are one entry. Neighbourhoods beyond ``CELL``
 shingles or ``CELL_SETS`` sets are split into blocks that meet pairwise, so
 tasks stay small and no pair is missed. A part that many documents hold travels
 once per few megabytes of input.
@@ -170,23 +172,26 @@ def join_similar(
                 text2, keys2 = prefixes(of[some], hashes[some], often[some], beyond, largest, percent)
                 text, keys = np.concatenate([text, text2]), np.concatenate([keys, keys2])
                 cuts = np.cumsum(np.bincount(text, minlength=len(block)))
-                found = np.split(keys[np.argsort(text, kind="stable")], cuts[:-1])
+                keys = keys[np.lexsort((keys, text))]
+                found = np.split(keys, cuts[:-1])
+                node = np.zeros(len(block), np.uint64)
+                node[size > 0] = keys[np.concatenate([[0], cuts[:-1]])[size > 0]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(size), *digests]
-                    + [pa.array([x.tobytes() for x in found], pa.binary())],
-                    names=["doc", "size", "digest", "digest2", "prefix"],
+                    + [pa.array(node.view(np.int64)), pa.array([x.tobytes() for x in found], pa.binary())],
+                    names=["doc", "size", "digest", "digest2", "node", "prefix"],
                 )
 
-    described = "doc long, size long, digest long, digest2 long, prefix binary"
+    described = "doc long, size long, digest long, digest2 long, node long, prefix binary"
     sets = space.save(docs.mapInArrow(describe, described), "sets")
 
-    def meet(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Links from documents to the smallest one with the same key, and the rows of the smallest."""
-        order = np.lexsort((doc, key))
-        key, doc = key[order], doc[order]
+    def meet(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Links from nodes to the smallest one with the same key, and the rows of the smallest."""
+        order = np.lexsort((node, key))
+        key, node = key[order], node[order]
         new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
-        least = doc[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else doc
-        links = np.unique(np.stack([doc[doc != least], least[doc != least]], axis=1), axis=0)
+        least = node[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else node
+        links = np.unique(np.stack([node[node != least], least[node != least]], axis=1), axis=0)
         return links[:, 0], links[:, 1], order[new]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,9 +199,9 @@ def join_similar(
             column = batch.column(1)
             key = np.frombuffer(b"".join(column.to_pylist()), np.uint64)
             counts = np.asarray(pc.binary_length(column), dtype=np.int64) // 8
-            doc = np.repeat(np.asarray(batch.column(0).fill_null(-1)), counts)
-            a, b, first = meet(key, doc)
-            key, doc = key[first], doc[first]
+            node = np.repeat(np.asarray(batch.column(0)), counts)
+            a, b, first = meet(key, node)
+            key, node = key[first], node[first]
             part = (key >> np.uint64(30)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             filled, first = np.unique(part[order], return_index=True)
@@ -207,15 +212,15 @@ def join_similar(
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([filled, to]).astype(np.int32)),
-                    *(pa.array([x[at].tobytes() for at in pieces] + [b""] * len(to), pa.binary()) for x in (key, doc)),
+                    *(pa.array([x[at].tobytes() for at in pieces] + [b""] * len(to), pa.binary()) for x in (key, node)),
                     *(pa.array(none + [x.tobytes()] * len(to), pa.binary()) for x in (a, b)),
                 ],
-                names=["part", "key", "doc", "a", "b"],
+                names=["part", "key", "node", "a", "b"],
             )
 
     def gather(table: pa.Table) -> pa.Table:
-        joined = {n: b"".join(table.column(n).to_pylist()) for n in ("key", "doc", "a", "b")}
-        a, b, _ = meet(np.frombuffer(joined["key"], np.uint64), np.frombuffer(joined["doc"], np.int64))
+        joined = {n: b"".join(table.column(n).to_pylist()) for n in ("key", "node", "a", "b")}
+        a, b, _ = meet(np.frombuffer(joined["key"], np.uint64), np.frombuffer(joined["node"], np.int64))
         return pa.table(
             {
                 "a": np.concatenate([a, np.frombuffer(joined["a"], np.int64)]),
@@ -223,13 +228,15 @@ def join_similar(
             }
         )
 
-    packed = sets.where("size > 0").select("doc", "prefix").mapInArrow(
-        send, "part int, key binary, doc binary, a binary, b binary"
+    packed = sets.where("size > 0").select("node", "prefix").mapInArrow(
+        send, "part int, key binary, node binary, a binary, b binary"
     )
     near = connected_components(packed.groupBy("part").applyInArrow(gather, "a long, b long"), space)
 
     # Entries: one document for each distinct set; only neighbourhoods with two of them are compared.
-    entries = sets.where("size > 0").groupBy("digest", "digest2", "size").agg(F.min("doc").alias("entry"))
+    entries = sets.where("size > 0").groupBy("digest", "digest2", "size").agg(
+        F.min("doc").alias("entry"), F.min("node").alias("node")
+    )
     entries = space.save(entries, "entries")
 
     def place(near: DataFrame) -> tuple[DataFrame, int]:
@@ -239,9 +246,9 @@ def join_similar(
         own = F.struct(band.alias("band"), F.lit(False).alias("lower"))
         lower = F.struct((band + 1).alias("band"), F.lit(True).alias("lower"))
         placed = (
-            entries.select(F.col("entry").alias("id"), "size")
-            .join(near, "id")
-            .select("id", "size", "component", F.inline(F.array(own, lower)))
+            entries.where("entry is not null").select(F.col("entry").alias("id"), "size", "node")
+            .join(near.withColumnRenamed("id", "node"), "node", "left")
+            .select("id", "size", F.coalesce("component", "node").alias("component"), F.inline(F.array(own, lower)))
             .withColumn("near", F.xxhash64("component", "band"))
         )
         sums = placed.groupBy("near").agg(

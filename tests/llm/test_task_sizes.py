@@ -43,6 +43,22 @@ def test_near_copies_of_a_text(spark, monkeypatch, bound_tables):
     assert len(found) == 60 and {r.component_id for r in found} == {0}
 
 
+def test_links_of_copies_do_not_grow_with_the_parts(spark, monkeypatch):
+    counts, components = [], jaccard_join.connected_components
+
+    def counted(edges, space):
+        counts.append(edges.count())
+        return components(edges, space)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counted)
+    monkeypatch.setattr(jaccard_join, "parts_for", lambda docs, text: 50)
+    # A made-up text of 400 words, 40 times in as many batches.
+    text = " ".join(f"w{i}" for i in range(400))
+    docs = spark.range(40).repartition(40).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert {r.component_id for r in jaccard_join.join_similar(docs, 5, 80).collect()} == {0}
+    assert counts[0] <= 40
+
+
 def test_near_copies_of_a_vector(spark, monkeypatch, bound_tables):
     monkeypatch.setattr(pivot_index, "CELL", 5)
     monkeypatch.setattr(pivot_index, "GROUP", 1000)
