@@ -17,7 +17,7 @@ def archive_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = arc.with_records(read_table(spark, data_dir, "log_batches"))
     run = new_run_dir(spark, "archive_events")
     write_parquet(arc.quarantined(parsed), f"{run}/quarantine")
-    return write_and_read(spark, arc.flatten_records(arc.records_of(parsed)), f"{run}/events").select(*arc.FLAT_COLUMNS)
+    return write_and_read(spark, arc.flatten_records(arc.archive_records(parsed)), f"{run}/events").select(*arc.FLAT_COLUMNS)
 
 
 def quarantined_files(spark: SparkSession, data_dir: str) -> DataFrame:

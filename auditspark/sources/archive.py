@@ -124,18 +124,14 @@ def quarantined_files(batches: DataFrame) -> DataFrame:
     return quarantined(with_records(batches))
 
 
-def records_of(parsed: DataFrame) -> DataFrame:
+def archive_records(batches: DataFrame) -> DataFrame:
     """One row per record of every readable file: file_key, delivered_at, record_pos, rec.
 
     Every delivered row counts, so a file delivered twice gives its records twice.
+    Bodies are parsed inside the explode: as a column, Spark would parse them again to
+    filter out unreadable files, which give no rows anyway.
     """
-    return parsed.where(F.col("records").isNotNull()).select(
-        "file_key", "delivered_at", F.posexplode("records").alias("record_pos", "rec")
-    )
-
-
-def archive_records(batches: DataFrame) -> DataFrame:
-    return records_of(with_records(batches))
+    return batches.select("file_key", "delivered_at", F.posexplode(records_array("body")).alias("record_pos", "rec"))
 
 
 def flat_columns() -> list[Column]:

@@ -35,9 +35,9 @@ def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | N
     return reader.parquet(source_dir)
 
 
-def new_events(parsed: DataFrame) -> DataFrame:
-    """Flat records of a parsed stream, with their delivery time and place in the file."""
-    return arc.records_of(parsed).select(
+def new_events(files: DataFrame) -> DataFrame:
+    """Flat records of a stream of delivered files, with their delivery time and place in the file."""
+    return arc.archive_records(files).select(
         "delivered_at", "record_pos", "file_key", *arc.flat_columns()
     )
 
@@ -54,9 +54,9 @@ def run_archive_ingest(
     ``table_dir/events`` receives new flat events, ``table_dir/quarantine`` the
     unreadable files; progress is kept under ``checkpoint_dir``.
     """
-    parsed = arc.with_records(_source(spark, source_dir, max_files_per_trigger))
+    files = _source(spark, source_dir, max_files_per_trigger)
     events = (
-        new_events(parsed)
+        new_events(files)
         .writeStream.format("parquet")
         .option("path", f"{table_dir}/events")
         .option("checkpointLocation", f"{checkpoint_dir}/events")
@@ -65,7 +65,7 @@ def run_archive_ingest(
         .start()
     )
     quarantine = (
-        arc.quarantined(parsed)
+        arc.quarantined_files(files)
         .writeStream.format("parquet")
         .option("path", f"{table_dir}/quarantine")
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")

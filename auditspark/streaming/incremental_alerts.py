@@ -29,7 +29,7 @@ BATCH_COLUMNS = ["eventID", "eventTime", "eventName", "eventSource", "sourceIPAd
 
 def batch_events(batch: DataFrame) -> DataFrame:
     """Flat events of one batch of delivered files, each eventID once (earliest delivery first)."""
-    recs = arc.records_of(arc.with_records(batch))
+    recs = arc.archive_records(batch)
     flat = recs.select(
         F.struct("delivered_at", "file_key", "record_pos").alias("arrival"),
         *arc.flat_columns(),

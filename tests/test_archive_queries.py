@@ -39,3 +39,9 @@ def test_damaged_bodies_and_numbers(spark):
     assert found == [(i, event_id) for i, (_, ids) in enumerate(BODIES) for event_id in ids or []]
     pairs = {r.param_key: r.param_value for r in request_parameter_pairs(files.where("file_key = '0'")).collect()}
     assert pairs == {"n": "1.50", "e": "1e3", "deep": '{"x":[1.50,"say: 1.50, \\"2.50\\""]}'}
+
+
+def test_bodies_are_parsed_once(spark):
+    files = spark.createDataFrame([("0", None, BODY)], "file_key string, delivered_at timestamp, body string")
+    plan = archive_records(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("from_json" in step for step in plan.splitlines()) == 1
